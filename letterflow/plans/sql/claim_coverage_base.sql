@@ -1,0 +1,17 @@
+-- Claim-vehicle rows with the amounts of the matching policy vehicle.
+WITH cov AS (
+    SELECT PolicyNumber, VIN,
+           max(CASE WHEN CoverageType = 'BI' THEN Limit1 END)       AS BI_PerPerson,
+           max(CASE WHEN CoverageType = 'BI' THEN Limit2 END)       AS BI_PerAccident,
+           max(CASE WHEN CoverageType = 'PD' THEN Limit3 END)       AS PD_Limit,
+           max(CASE WHEN CoverageType = 'COMP' THEN Deductible END) AS COMP_Ded,
+           max(CASE WHEN CoverageType = 'COLL' THEN Deductible END) AS COLL_Ded
+    FROM coverage_lines
+    GROUP BY PolicyNumber, VIN
+)
+SELECT c.ClaimID, c.ClaimNumber, c.PolicyNumber, v.VIN,
+       concat(CAST(v.Year AS VARCHAR), ' ', v.Make, ' ', v.Model) AS Vehicle,
+       p.BI_PerPerson, p.BI_PerAccident, p.PD_Limit, p.COMP_Ded, p.COLL_Ded
+FROM claims c
+LEFT JOIN vehicles v ON c.ClaimID = v.ClaimID
+LEFT JOIN cov p ON c.PolicyNumber = p.PolicyNumber AND v.VIN = p.VIN
