@@ -9,11 +9,17 @@ under ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from letterflow.functions.wording import DEFAULT_DENIAL_REASON
-from letterflow.plans import datasets
-from letterflow.sources.tables import Tables
+from letterflow.operators.rules import write_split
+from letterflow.plans import datasets, letters, reports, sync, validation
+from letterflow.session import new_work_dir
+from letterflow.sources.tables import Tables, read_table
 
 
 def coverage_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,3 +88,248 @@ def denial_wording_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Denial rows per wording template and how many lack coverage."""
     t = Tables(spark, tables_dir)
     return datasets.denial_wording_counts(t.claims, t.vehicles, t.coverage_lines)
+
+
+# --- reports -------------------------------------------------------------
+
+def claims_without_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims that have no vehicle row."""
+    t = Tables(spark, tables_dir)
+    return reports.claims_without_vehicle(t.claims, t.vehicles)
+
+
+def orphan_vehicle_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle ClaimIDs that match no claim."""
+    t = Tables(spark, tables_dir)
+    return reports.orphan_vehicle_claims(t.vehicles, t.claims)
+
+
+def uncovered_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim vehicles without a coverage group, with the reason."""
+    t = Tables(spark, tables_dir)
+    return reports.uncovered_vehicles(t.claims, t.vehicles, t.coverage_lines)
+
+
+def coverage_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policy vehicles with conflicting states or BI limit pairs."""
+    return reports.coverage_conflicts(Tables(spark, tables_dir).coverage_lines)
+
+
+def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policy vehicles missing printed coverages."""
+    return reports.coverage_gaps(Tables(spark, tables_dir).coverage_lines)
+
+
+def duplicate_coverage_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage lines loaded more than once."""
+    return reports.duplicate_coverage_lines(Tables(spark, tables_dir).coverage_lines)
+
+
+def policy_claim_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims, vehicles and loss-date span per policy."""
+    t = Tables(spark, tables_dir)
+    return reports.policy_claim_counts(t.claims, t.vehicles)
+
+
+def top_policies_by_claims(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k policies with the most claims."""
+    return reports.top_policies_by_claims(Tables(spark, tables_dir).claims, k)
+
+
+def coverage_amount_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount distribution per state and coverage code."""
+    return reports.coverage_amount_stats(Tables(spark, tables_dir).coverage_lines)
+
+
+def coverage_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of each printed amount."""
+    return reports.coverage_amount_quantiles(Tables(spark, tables_dir).coverage_lines)
+
+
+def distinct_vins_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct insured vehicles per state."""
+    return reports.distinct_vins_per_state(Tables(spark, tables_dir).coverage_lines)
+
+
+def claims_by_loss_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims per month of loss, with late reports."""
+    return reports.claims_by_loss_month(Tables(spark, tables_dir).claims)
+
+
+def late_reported_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims reported more than 180 days after the loss."""
+    return reports.late_reported_claims(Tables(spark, tables_dir).claims)
+
+
+def insured_claim_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim history per normalised insured name."""
+    return reports.insured_claim_history(Tables(spark, tables_dir).claims)
+
+
+def vehicles_per_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of vehicles per claim."""
+    t = Tables(spark, tables_dir)
+    return reports.vehicles_per_claim(t.claims, t.vehicles)
+
+
+def vin_claim_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """VINs appearing on several claims."""
+    t = Tables(spark, tables_dir)
+    return reports.vin_claim_repeats(t.claims, t.vehicles)
+
+
+# --- validation ----------------------------------------------------------
+
+def _validated(spark: SparkSession, validated: DataFrame, purpose: str,
+               columns: list[str]) -> DataFrame:
+    out = new_work_dir(spark, purpose)
+    write_split(validated, out)
+    return spark.read.parquet(out).select(*columns)
+
+
+def claims_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims checked against the declared schema and the claim rules; accepted
+    and quarantined rows are written, and every row is returned with its
+    reason."""
+    claims = read_table(spark, tables_dir, "claims", verify=True)
+    return _validated(spark, validation.validate_claims(claims), "claims-validation",
+                      ["ClaimID", "ClaimNumber", "Reason"])
+
+
+def vehicles_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle rows checked for claim, VIN and model year."""
+    t = Tables(spark, tables_dir, verify=True)
+    return _validated(spark, validation.validate_vehicles(t.vehicles, t.claims),
+                      "vehicles-validation", ["ClaimID", "VIN", "Year", "Reason"])
+
+
+def coverage_lines_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage lines checked for keys, codes, states and amounts."""
+    t = Tables(spark, tables_dir, verify=True)
+    return _validated(spark, validation.validate_coverage_lines(t.coverage_lines),
+                      "coverage-lines-validation",
+                      ["PolicyNumber", "VIN", "CoverageType", "State", "Reason"])
+
+
+def letter_requests_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Letter requests checked for claim number, letter type and claim."""
+    t = Tables(spark, tables_dir, verify=True)
+    v = validation.validate_letter_requests(t.letter_requests, t.claims, t.letter_templates)
+    return _validated(spark, v, "letter-requests-validation",
+                      ["RequestID", "ClaimNumber", "LetterType", "Reason"])
+
+
+# --- letters -------------------------------------------------------------
+
+def letter_request_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Letter rows for every request, unmatched requests kept with a status."""
+    t = Tables(spark, tables_dir)
+    return letters.lookup(t.letter_requests, t.claims, t.vehicles, t.coverage_lines)
+
+
+def letter_request_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per letter type and lookup status."""
+    t = Tables(spark, tables_dir)
+    return letters.status_counts(t.letter_requests, t.claims)
+
+
+def letter_render(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One filled letter text per matched request row."""
+    t = Tables(spark, tables_dir)
+    rows = letters.lookup(t.letter_requests, t.claims, t.vehicles, t.coverage_lines)
+    return letters.render(rows, t.letter_templates)
+
+
+def letter_export(spark: SparkSession, tables_dir: str, export_root: str | None = None) -> DataFrame:
+    """Render all letters, export them by letter type and return the current
+    export read back."""
+    export = letters.LetterExport(spark, export_root or new_work_dir(spark, "letter-export"))
+    export.write(letter_render(spark, tables_dir), f"export-{uuid.uuid4().hex}")
+    return export.current()
+
+
+def latest_letter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest request per claim number and letter type."""
+    return letters.latest_requests(Tables(spark, tables_dir).letter_requests)
+
+
+def template_placeholder_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Placeholders of each template and whether they can be filled."""
+    return letters.template_placeholders(Tables(spark, tables_dir).letter_templates)
+
+
+def parameterised_claim_query(spark: SparkSession, tables_dir: str,
+                              policy: str = "FLT-0000000001") -> DataFrame:
+    """Claim extract for one policy number bound as a named parameter."""
+    return sync.claim_extract_for_policy(spark, Tables(spark, tables_dir).claims, policy)
+
+
+def claim_extract_any_limit(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """Any n claims in extract form, in no particular order."""
+    return sync.claim_extract(Tables(spark, tables_dir).claims).limit(n)
+
+
+def letter_batch(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Nightly letter run over all requests; returns the per-request report."""
+    t = Tables(spark, tables_dir)
+    root = out_root or new_work_dir(spark, "letter-batch")
+    return letters.letter_batch(spark, t.letter_requests, t.claims, t.vehicles,
+                                t.coverage_lines, t.letter_templates, root, uuid.uuid4().hex)
+
+
+# --- refreshes -----------------------------------------------------------
+
+def extract_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and columns of the claim and denial extracts, counted from the
+    extracts themselves."""
+    t = Tables(spark, tables_dir)
+    claim = sync.claim_sync_extract(t.claims)
+    denial = sync.denial_extract(datasets.denial_dataset(t.claims, t.vehicles, t.coverage_lines))
+
+    def counted(name: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("Rows")).select(
+            F.lit(name).alias("Extract"), "Rows", F.lit(len(df.columns)).alias("Columns"))
+
+    return counted("claim", claim).unionByName(counted("denial", denial))
+
+
+def claim_sync(spark: SparkSession, tables_dir: str, target: sync.Target, state_dir: str,
+               limit: int | None = 100) -> sync.RefreshResult:
+    """Guarded refresh of the claim-extract target with up to ``limit`` claims."""
+    claims = Tables(spark, tables_dir).claims
+    return sync.GuardedRefresh(spark, target, state_dir).run(
+        sync.claim_sync_extract(claims, limit))
+
+
+def denial_sync(spark: SparkSession, tables_dir: str, target: sync.Target,
+                state_dir: str) -> sync.RefreshResult:
+    """Guarded refresh of the denial-letter target with every denial row."""
+    t = Tables(spark, tables_dir)
+    rows = datasets.denial_dataset(t.claims, t.vehicles, t.coverage_lines)
+    return sync.GuardedRefresh(spark, target, state_dir).run(sync.denial_extract(rows))
+
+
+REFRESH_LOG_SCHEMA = "Target string, Rows bigint, Columns int, Outcome string"
+
+
+def refresh_all(spark: SparkSession, tables_dir: str, claim_target: sync.Target,
+                denial_target: sync.Target, state_dir: str) -> tuple[DataFrame, bool]:
+    """Run the claim refresh, then the denial refresh; a failure of one does
+    not stop the other.  Returns one log row per refresh and whether all
+    succeeded."""
+    log = logging.getLogger("letterflow.refresh")
+    records, ok = [], True
+    for label, runner, target in (
+            ("claim_extract", claim_sync, claim_target),
+            ("denial_letters", denial_sync, denial_target)):
+        try:
+            res = runner(spark, tables_dir, target, f"{state_dir.rstrip('/')}/{label}")
+            records.append((label, res.rows, res.columns, "replaced"))
+        except sync.EmptyExtractError:
+            records.append((label, 0, None, "empty_source"))
+            ok = False
+        except Exception:
+            log.exception("refresh %s failed", label)
+            records.append((label, None, None, "failed"))
+            ok = False
+    return spark.createDataFrame(records, REFRESH_LOG_SCHEMA), ok

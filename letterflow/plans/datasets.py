@@ -23,6 +23,8 @@ Printed values stay as stored.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,7 @@ DENIAL_COLUMNS = ["ClaimNumber", "PolicyNumber", "InsuredName", "LossDate", "Veh
 # Internal join-key and marker columns.
 _PK, _VK = "__policy_key", "__vin_key"
 MATCHED = "__coverage_matched"
+VEHICLE_ROW = "__vehicle_row"
 
 
 def _key(c: str, lenient: bool) -> Column:
@@ -87,19 +90,24 @@ def coverage_wording(coverage_lines: DataFrame) -> DataFrame:
                     state_wording(F.col("State")).alias("CoverageDescription"))
 
 
-def claim_vehicle_rows(claims: DataFrame, vehicles: DataFrame) -> DataFrame:
+def claim_vehicle_rows(claims: DataFrame, vehicles: DataFrame,
+                       spread_by: Sequence[str] = ("ClaimID",)) -> DataFrame:
     """Every claim with each of its vehicles, keeping claims without any.
 
-    Keeps all claim columns, adds the vehicle's ``VIN`` and the printed
-    ``Vehicle`` label.  Repeated vehicle rows repeat; vehicles whose ClaimID
-    is on no claim drop out."""
-    v = vehicles.select("ClaimID", "VIN", vehicle_label().alias("Vehicle"))
-    rows = claims.join(v, "ClaimID", "left")
-    return rows.withColumn("Vehicle", F.coalesce("Vehicle", vehicle_label(
-        F.lit(None), F.lit(None), F.lit(None))))
+    Keeps all claim columns, adds the vehicle's ``VIN``, the printed
+    ``Vehicle`` label and the boolean ``__vehicle_row`` (false for the row of a
+    claim without vehicles).  Repeated vehicle rows repeat; vehicles whose
+    ClaimID is on no claim drop out."""
+    v = vehicles.select("ClaimID", "VIN", vehicle_label().alias("Vehicle"),
+                        F.lit(True).alias(VEHICLE_ROW))
+    rows = left_join_spread_nulls(claims, v, ["ClaimID"], spread_by=list(spread_by))
+    return (rows.withColumn("Vehicle", F.coalesce("Vehicle", vehicle_label(
+                F.lit(None), F.lit(None), F.lit(None))))
+                .withColumn(VEHICLE_ROW, F.coalesce(VEHICLE_ROW, F.lit(False))))
 
 
-def attach_coverage(rows: DataFrame, groups: DataFrame, lenient: bool = False) -> DataFrame:
+def attach_coverage(rows: DataFrame, groups: DataFrame, lenient: bool = False,
+                    spread_by: Sequence[str] = ("ClaimID", "VIN", "Vehicle")) -> DataFrame:
     """Left-join claim-vehicle rows to coverage groups on (policy, VIN).
 
     Rows keep their own PolicyNumber; a NULL on either side matches nothing.
@@ -109,7 +117,7 @@ def attach_coverage(rows: DataFrame, groups: DataFrame, lenient: bool = False) -
                 .withColumn(_VK, _key("VIN", lenient))
     g = groups.withColumn(MATCHED, F.lit(True))
     out = left_join_spread_nulls(keyed, g, [_PK, _VK],
-                                 spread_by=["ClaimID", "VIN", "Vehicle"])
+                                 spread_by=list(spread_by))
     return out.drop(_PK, _VK).withColumn(MATCHED, F.coalesce(MATCHED, F.lit(False)))
 
 
