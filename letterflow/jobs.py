@@ -333,3 +333,9 @@ def refresh_all(spark: SparkSession, tables_dir: str, claim_target: sync.Target,
             records.append((label, None, None, "failed"))
             ok = False
     return spark.createDataFrame(records, REFRESH_LOG_SCHEMA), ok
+
+
+def related_claim_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of claims linked through shared vehicles."""
+    t = Tables(spark, tables_dir)
+    return reports.related_claim_clusters(t.claims, t.vehicles)

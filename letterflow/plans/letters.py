@@ -67,20 +67,7 @@ def lookup(requests: DataFrame, claims: DataFrame, vehicles: DataFrame,
     rows = attach_coverage(rows, coverage_groups(coverage_lines),
                            spread_by=["RequestID", "VIN", "Vehicle"])
     rows = with_denial_wording(rows, reason).withColumn("Status", _status())
-    ok = F.col("Status") == F.lit("ok")
-    is_ack = ok & (F.col("LetterType") == F.lit(ACKNOWLEDGMENT))
-    is_denial = ok & (F.col("LetterType") == F.lit(DENIAL))
-    out = []
-    for name in LOOKUP_COLUMNS:
-        if name in ("RequestID", "ClaimNumber", "LetterType", "Status"):
-            out.append(F.col(name))
-        elif name in AMOUNTS:
-            out.append(F.when(is_ack, F.col(name)).alias(name))
-        elif name in ("CoverageDescription", "DenialReason"):
-            out.append(F.when(is_denial, F.col(name)).alias(name))
-        else:
-            out.append(F.when(ok, F.col(name)).alias(name))
-    return rows.select(*out)
+    return _letter_columns(rows)
 
 
 def status_counts(requests: DataFrame, claims: DataFrame) -> DataFrame:
@@ -182,3 +169,34 @@ def letter_batch(spark: SparkSession, requests: DataFrame, claims: DataFrame,
     written.where(F.col("Letters") == 0).write.mode("errorifexists") \
         .parquet(f"{out_root}/rejects-{run_id}")
     return written
+
+
+def lookup_from_base(requests: DataFrame, base: DataFrame) -> DataFrame:
+    """The lookup against prepared letter rows of all claims (``letter_base``
+    with denial wording), one join on claim number.  Used by the streaming
+    form, where the prepared rows are reused by every micro-batch."""
+    b = base.withColumn("__claim_found", F.lit(True))
+    req = requests.select("RequestID", "ClaimNumber", "LetterType")
+    j = left_join_spread_nulls(req, b, ["ClaimNumber"], spread_by=["RequestID"],
+                               unmatchable=~_known_type())
+    status = (F.when(~_known_type(), F.lit("unknown_type"))
+               .when(F.col("__claim_found").isNull(), F.lit("unknown_claim"))
+               .otherwise(F.lit("ok")))
+    return _letter_columns(j.withColumn("Status", status))
+
+
+def _letter_columns(rows: DataFrame) -> DataFrame:
+    ok = F.col("Status") == F.lit("ok")
+    is_ack = ok & (F.col("LetterType") == F.lit(ACKNOWLEDGMENT))
+    is_denial = ok & (F.col("LetterType") == F.lit(DENIAL))
+    out = []
+    for name in LOOKUP_COLUMNS:
+        if name in ("RequestID", "ClaimNumber", "LetterType", "Status"):
+            out.append(F.col(name))
+        elif name in AMOUNTS:
+            out.append(F.when(is_ack, F.col(name)).alias(name))
+        elif name in ("CoverageDescription", "DenialReason"):
+            out.append(F.when(is_denial, F.col(name)).alias(name))
+        else:
+            out.append(F.when(ok, F.col(name)).alias(name))
+    return rows.select(*out)

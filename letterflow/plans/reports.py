@@ -207,3 +207,18 @@ def distinct_vins_per_state(coverage_lines: DataFrame, lg_config_k: int = 14) ->
     g = lines.groupBy("State").agg(F.count(F.lit(1)).alias("Lines"),
                                    F.hll_sketch_agg("VIN", lg_config_k).alias("sk"))
     return g.select("State", "Lines", F.hll_sketch_estimate("sk").alias("Vins"))
+
+
+def related_claim_clusters(claims: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Claims linked through shared VINs, directly or in a chain.
+
+    One row per claim that has a usable VIN: ``ClusterID`` is the least
+    ClaimID of its cluster and ``ClusterSize`` the number of claims in it."""
+    from letterflow.operators.components import bipartite_components
+    edges = (vehicles.where(F.col("VIN").isNotNull() & (F.col("VIN") != F.lit("UNKNOWN")))
+             .join(claims.select("ClaimID"), "ClaimID", "left_semi")
+             .select("ClaimID", "VIN").dropDuplicates())
+    labels = bipartite_components(edges, "ClaimID", "VIN")
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ClusterSize"))
+    return labels.join(sizes, "label").select(
+        "ClaimID", F.col("label").alias("ClusterID"), "ClusterSize")
