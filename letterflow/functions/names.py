@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's functions to the Python workers by value, so executors
 # can evaluate the UDF without the package being installed on them.
@@ -26,7 +27,7 @@ def _key(name: object) -> object:
     return " ".join(unicodedata.normalize("NFC", name).split()).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _name_key(names: pd.Series) -> pd.Series:
     return names.map(_key, na_action="ignore")
 

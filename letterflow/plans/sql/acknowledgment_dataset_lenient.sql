@@ -1,0 +1,18 @@
+-- Acknowledgment rows with keys and coverage codes compared ignoring case and
+-- trailing spaces.
+WITH cov AS (
+    SELECT lower(rtrim(PolicyNumber)) AS pk, lower(rtrim(VIN)) AS vk,
+           max(CASE WHEN lower(rtrim(CoverageType)) = 'bi' THEN Limit1 END)       AS BI_PerPerson,
+           max(CASE WHEN lower(rtrim(CoverageType)) = 'bi' THEN Limit2 END)       AS BI_PerAccident,
+           max(CASE WHEN lower(rtrim(CoverageType)) = 'pd' THEN Limit3 END)       AS PD_Limit,
+           max(CASE WHEN lower(rtrim(CoverageType)) = 'comp' THEN Deductible END) AS COMP_Ded,
+           max(CASE WHEN lower(rtrim(CoverageType)) = 'coll' THEN Deductible END) AS COLL_Ded
+    FROM coverage_lines
+    GROUP BY 1, 2
+)
+SELECT c.ClaimNumber, c.PolicyNumber, c.InsuredName, c.LossDate,
+       concat(CAST(v.Year AS VARCHAR), ' ', v.Make, ' ', v.Model) AS Vehicle,
+       p.BI_PerPerson, p.BI_PerAccident, p.PD_Limit, p.COMP_Ded, p.COLL_Ded
+FROM claims c
+LEFT JOIN vehicles v ON c.ClaimID = v.ClaimID
+LEFT JOIN cov p ON lower(rtrim(c.PolicyNumber)) = p.pk AND lower(rtrim(v.VIN)) = p.vk

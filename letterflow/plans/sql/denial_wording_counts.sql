@@ -1,0 +1,22 @@
+-- Denial rows per wording template and those without a coverage group.
+WITH cov AS (
+    SELECT PolicyNumber, VIN,
+           max(CASE WHEN CoverageType = 'BI' THEN Limit1 END)       AS BI_PerPerson,
+           max(CASE WHEN CoverageType = 'BI' THEN Limit2 END)       AS BI_PerAccident,
+           max(CASE WHEN CoverageType = 'PD' THEN Limit3 END)       AS PD_Limit,
+           max(CASE WHEN CoverageType = 'COMP' THEN Deductible END) AS COMP_Ded,
+           max(CASE WHEN CoverageType = 'COLL' THEN Deductible END) AS COLL_Ded,
+           max(State)                                               AS State
+    FROM coverage_lines
+    GROUP BY PolicyNumber, VIN
+), base AS (
+    SELECT p.State, p.PolicyNumber IS NOT NULL AS matched
+    FROM claims c
+    LEFT JOIN vehicles v ON c.ClaimID = v.ClaimID
+    LEFT JOIN cov p ON c.PolicyNumber = p.PolicyNumber AND v.VIN = p.VIN
+)
+SELECT CASE WHEN State = 'CA' THEN 'CA' WHEN State = 'TX' THEN 'TX' ELSE 'other' END AS Template,
+       count(*) AS Rows,
+       count(*) FILTER (WHERE NOT matched) AS Uncovered
+FROM base
+GROUP BY 1

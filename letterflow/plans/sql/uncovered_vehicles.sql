@@ -1,0 +1,25 @@
+-- Claim vehicles that matched no coverage group, with the first reason.
+WITH cov AS (
+    SELECT PolicyNumber, VIN,
+           max(CASE WHEN CoverageType = 'BI' THEN Limit1 END)       AS BI_PerPerson,
+           max(CASE WHEN CoverageType = 'BI' THEN Limit2 END)       AS BI_PerAccident,
+           max(CASE WHEN CoverageType = 'PD' THEN Limit3 END)       AS PD_Limit,
+           max(CASE WHEN CoverageType = 'COMP' THEN Deductible END) AS COMP_Ded,
+           max(CASE WHEN CoverageType = 'COLL' THEN Deductible END) AS COLL_Ded,
+           max(State)                                               AS State
+    FROM coverage_lines
+    GROUP BY PolicyNumber, VIN
+), misses AS (
+    SELECT c.ClaimID, c.ClaimNumber, c.PolicyNumber, v.VIN
+    FROM claims c
+    JOIN vehicles v ON c.ClaimID = v.ClaimID
+    LEFT JOIN cov p ON c.PolicyNumber = p.PolicyNumber AND v.VIN = p.VIN
+    WHERE p.PolicyNumber IS NULL
+)
+SELECT ClaimID, ClaimNumber, PolicyNumber, VIN,
+       CASE WHEN PolicyNumber IS NULL THEN 'no_policy'
+            WHEN VIN IS NULL THEN 'no_vin'
+            WHEN PolicyNumber NOT IN (SELECT PolicyNumber FROM coverage_lines
+                                      WHERE PolicyNumber IS NOT NULL) THEN 'policy_unknown'
+            ELSE 'vin_not_on_policy' END AS Reason
+FROM misses

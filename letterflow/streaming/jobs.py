@@ -50,18 +50,23 @@ def _start_append(df: DataFrame, out_dir: str, checkpoint: str, available_now: b
     return w.start()
 
 
-def answer_requests(spark: SparkSession, requests: DataFrame, claims: DataFrame,
-                    vehicles: DataFrame, coverage_lines: DataFrame, work_dir: str,
-                    reason: str = DEFAULT_DENIAL_REASON, available_now: bool = True,
+def prepare_letter_base(claims: DataFrame, vehicles: DataFrame, coverage_lines: DataFrame,
+                        path: str, reason: str = DEFAULT_DENIAL_REASON) -> None:
+    """Write the letter rows of all claims (both letter types' columns) once,
+    for the request stream to join against."""
+    base = with_denial_wording(letter_base(claims, vehicles, coverage_lines), reason)
+    base.write.mode("errorifexists").parquet(path)
+
+
+def answer_requests(spark: SparkSession, requests: DataFrame, base_path: str, work_dir: str,
+                    available_now: bool = True,
                     trigger_interval: str | None = None) -> StreamingQuery:
     """Answer a stream of letter requests with their letter rows.
 
-    Output rows go to ``<work_dir>/answers`` (exactly-once file sink), progress
-    to ``<work_dir>/checkpoint``.  The letter rows of all claims are prepared
-    once in ``<work_dir>/letter_base``."""
-    base_path = f"{work_dir}/letter_base"
-    base = with_denial_wording(letter_base(claims, vehicles, coverage_lines), reason)
-    base.write.mode("errorifexists").parquet(base_path)
+    Each micro-batch joins its requests with the prepared letter rows at
+    ``base_path`` on claim number.  Output rows go to ``<work_dir>/answers``
+    (exactly-once file sink), progress to ``<work_dir>/checkpoint``; starting
+    again with the same folders resumes where the last run stopped."""
     answers = lookup_from_base(requests, spark.read.parquet(base_path))
     q = _start_append(answers, f"{work_dir}/answers", f"{work_dir}/checkpoint",
                       available_now, trigger_interval)
@@ -74,18 +79,21 @@ def read_answers(spark: SparkSession, work_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work_dir}/answers").select(*LOOKUP_COLUMNS)
 
 
+def prepare_coverage(coverage_lines: DataFrame, path: str) -> None:
+    """Pivot the coverage groups once for the claim stream to join against."""
+    coverage_groups(coverage_lines).write.mode("errorifexists").parquet(path)
+
+
 def acknowledge_claims(spark: SparkSession, claims: DataFrame, vehicles: DataFrame,
-                       coverage_lines: DataFrame, work_dir: str,
-                       available_now: bool = True,
+                       coverage_path: str, work_dir: str, available_now: bool = True,
                        trigger_interval: str | None = None) -> StreamingQuery:
     """Emit acknowledgment rows for each arriving claim.
 
-    Coverage groups are pivoted once into ``<work_dir>/coverage``; each
-    micro-batch joins the new claims to vehicles and to those groups."""
-    cov_path = f"{work_dir}/coverage"
-    coverage_groups(coverage_lines).write.mode("errorifexists").parquet(cov_path)
+    Each micro-batch joins the new claims to the vehicles and to the coverage
+    groups prepared at ``coverage_path``.  Output goes to
+    ``<work_dir>/acknowledgments``, progress to ``<work_dir>/checkpoint``."""
     rows = claim_vehicle_rows(claims, vehicles)
-    rows = attach_coverage(rows, spark.read.parquet(cov_path)).select(*ACK_COLUMNS)
+    rows = attach_coverage(rows, spark.read.parquet(coverage_path)).select(*ACK_COLUMNS)
     q = _start_append(rows, f"{work_dir}/acknowledgments", f"{work_dir}/checkpoint",
                       available_now, trigger_interval)
     if available_now:
