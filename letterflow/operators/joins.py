@@ -37,9 +37,15 @@ def left_join_spread_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str
     h = F.xxhash64(*spread_by)
     salt = F.when(no_match, F.when(h == 0, F.lit(1).cast("long")).otherwise(h)) \
         .otherwise(F.lit(0).cast("long"))
-    l = left.withColumn(SALT, salt)
+    # One struct key (keys..., salt): a separate salt column equal to a
+    # literal 0 on the right would be folded into a filter after the join and
+    # stop being a shuffle key.  A row with a NULL key has a non-zero salt, so
+    # its struct never equals a right-hand struct, whose salt is 0.
+    l = left.withColumn(SALT, F.struct(*[F.col(k) for k in keys], salt.alias(SALT)))
     r = right
     for k in keys:
         r = r.where(F.col(k).isNotNull())
-    r = r.withColumn(SALT, F.lit(0).cast("long"))
-    return l.join(r, [*keys, SALT], "left").drop(SALT)
+    r = r.withColumn(SALT, F.struct(*[F.col(k) for k in keys],
+                                    F.lit(0).cast("long").alias(SALT)))
+    r = r.drop(*keys)
+    return l.join(r, SALT, "left").drop(SALT)
