@@ -44,13 +44,13 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
         right_min = e.join(labels, left).groupBy(right).agg(F.min("label").alias("rlabel"))
         pulled = e.join(right_min, right).groupBy(left).agg(F.min("rlabel").alias("pulled"))
         step = labels.join(pulled, left, "left").select(
-            left, F.least("label", F.coalesce("pulled", "label")).alias("label"))
+            left, F.col("label").alias("__old"),
+            F.least("label", F.coalesce("pulled", "label")).alias("label"))
         parent = step.select(F.col(left).alias("__parent"), F.col("label").alias("__plabel"))
         jumped = step.join(parent, step["label"] == parent["__parent"], "left").select(
-            left, F.least("label", F.coalesce("__plabel", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "__old"), left) \
-            .where(F.col("label") != F.col("__old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+            left, "__old", F.least("label", F.coalesce("__plabel", "label")).alias("label")
+        ).checkpoint()
+        labels = jumped.select(left, "label")
+        if jumped.where(F.col("label") != F.col("__old")).limit(1).count() == 0:
             return labels
     raise ComponentsDidNotConverge(f"no fixed point after {max_rounds} rounds")

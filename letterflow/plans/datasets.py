@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from letterflow.functions.text import lenient_key, vehicle_label
 from letterflow.functions.wording import (DEFAULT_DENIAL_REASON, STATE_WORDINGS,
                                           state_wording, template_name)
-from letterflow.operators.joins import left_join_spread_nulls
+from letterflow.operators.joins import KEY, left_join_spread_nulls, left_key, right_key
 from letterflow.operators.pivot import COVERAGE_PIVOT, conditional_max_pivot
 
 AMOUNTS = [p.name for p in COVERAGE_PIVOT]
@@ -53,10 +53,12 @@ def coverage_groups(coverage_lines: DataFrame, lenient: bool = False,
                     with_state: bool = True) -> DataFrame:
     """Coverage pivoted per policy vehicle, keyed by the comparison keys.
 
-    Columns: the join keys ``__policy_key``/``__vin_key`` (the stored values, or
-    their lenient forms), the five amounts, and ``State`` - the greatest
-    non-NULL state over all lines of the group whatever their type (binary
-    order, or lower-cased and right-trimmed when lenient)."""
+    Columns: the policy and VIN keys (the stored values, or their lenient
+    forms), the struct join key ``__join_key`` that ``attach_coverage`` joins
+    on, the five amounts, and ``State`` - the greatest non-NULL state over all
+    lines of the group whatever their type (binary order, or lower-cased and
+    right-trimmed when lenient).  Grouping is on the plain key columns, which
+    sort and hash faster than the struct."""
     lines = coverage_lines.select(
         _key("PolicyNumber", lenient).alias(_PK), _key("VIN", lenient).alias(_VK),
         _key("CoverageType", lenient).alias("__type"),
@@ -66,7 +68,8 @@ def coverage_groups(coverage_lines: DataFrame, lenient: bool = False,
     if lenient:
         spec = tuple(type(p)(p.name, p.code.lower(), p.value) for p in COVERAGE_PIVOT)
     extra = [F.max("State").alias("State")] if with_state else []
-    return conditional_max_pivot(lines, [_PK, _VK], F.col("__type"), spec, extra)
+    g = conditional_max_pivot(lines, [_PK, _VK], F.col("__type"), spec, extra)
+    return g.withColumn(KEY, right_key([_PK, _VK], [_PK, _VK]))
 
 
 def coverage_pivot(coverage_lines: DataFrame) -> DataFrame:
@@ -91,16 +94,21 @@ def coverage_wording(coverage_lines: DataFrame) -> DataFrame:
 
 
 def claim_vehicle_rows(claims: DataFrame, vehicles: DataFrame,
-                       spread_by: Sequence[str] = ("ClaimID",)) -> DataFrame:
+                       spread_by: Sequence[str] | None = None) -> DataFrame:
     """Every claim with each of its vehicles, keeping claims without any.
 
     Keeps all claim columns, adds the vehicle's ``VIN``, the printed
     ``Vehicle`` label and the boolean ``__vehicle_row`` (false for the row of a
     claim without vehicles).  Repeated vehicle rows repeat; vehicles whose
-    ClaimID is on no claim drop out."""
+    ClaimID is on no claim drop out.  Claims always carry a ClaimID; pass
+    ``spread_by`` when the left rows may lack one (requests matching no claim)
+    so that those rows are spread instead of meeting in one partition."""
     v = vehicles.select("ClaimID", "VIN", vehicle_label().alias("Vehicle"),
                         F.lit(True).alias(VEHICLE_ROW))
-    rows = left_join_spread_nulls(claims, v, ["ClaimID"], spread_by=list(spread_by))
+    if spread_by is None:
+        rows = claims.join(v, "ClaimID", "left")
+    else:
+        rows = left_join_spread_nulls(claims, v, ["ClaimID"], spread_by=list(spread_by))
     return (rows.withColumn("Vehicle", F.coalesce("Vehicle", vehicle_label(
                 F.lit(None), F.lit(None), F.lit(None))))
                 .withColumn(VEHICLE_ROW, F.coalesce(VEHICLE_ROW, F.lit(False))))
@@ -110,15 +118,15 @@ def attach_coverage(rows: DataFrame, groups: DataFrame, lenient: bool = False,
                     spread_by: Sequence[str] = ("ClaimID", "VIN", "Vehicle")) -> DataFrame:
     """Left-join claim-vehicle rows to coverage groups on (policy, VIN).
 
-    Rows keep their own PolicyNumber; a NULL on either side matches nothing.
-    Adds the amounts, ``State`` when the groups carry it, and the boolean
+    Rows keep their own PolicyNumber; a NULL on either side matches nothing,
+    and such rows are spread over all partitions by ``spread_by``.  Adds the
+    amounts, ``State`` when the groups carry it, and the boolean
     ``__coverage_matched``."""
-    keyed = rows.withColumn(_PK, _key("PolicyNumber", lenient)) \
-                .withColumn(_VK, _key("VIN", lenient))
-    g = groups.withColumn(MATCHED, F.lit(True))
-    out = left_join_spread_nulls(keyed, g, [_PK, _VK],
-                                 spread_by=list(spread_by))
-    return out.drop(_PK, _VK).withColumn(MATCHED, F.coalesce(MATCHED, F.lit(False)))
+    keyed = rows.withColumn(KEY, left_key([_key("PolicyNumber", lenient), _key("VIN", lenient)],
+                                          [_PK, _VK], list(spread_by)))
+    g = groups.drop(_PK, _VK).withColumn(MATCHED, F.lit(True))
+    out = keyed.join(g, KEY, "left").drop(KEY)
+    return out.withColumn(MATCHED, F.coalesce(MATCHED, F.lit(False)))
 
 
 def letter_base(claims: DataFrame, vehicles: DataFrame, coverage_lines: DataFrame,
