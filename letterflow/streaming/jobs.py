@@ -21,11 +21,6 @@ from letterflow.plans.letters import LOOKUP_COLUMNS, lookup_from_base
 from letterflow.sources.tables import CLAIMS, LETTER_REQUESTS
 from letterflow.streaming.sinks import UpdateSink
 
-# How far behind the latest request time a request may still arrive, plus one
-# day so that a request exactly that far behind is still counted.
-REQUEST_LATENESS = "31 days"
-
-
 def file_stream(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
                 files_per_trigger: int = 1) -> DataFrame:
     """A Parquet file stream with a declared schema, oldest files first."""
@@ -105,28 +100,28 @@ def read_acknowledgments(spark: SparkSession, work_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work_dir}/acknowledgments").select(*ACK_COLUMNS)
 
 
-DAILY_SCHEMA = "window_start timestamp, Day date, LetterType string, Requests bigint"
+DAILY_SCHEMA = "Day date, LetterType string, Requests bigint"
 
 
 def count_requests_daily(spark: SparkSession, requests: DataFrame, work_dir: str,
-                         lateness: str = REQUEST_LATENESS,
                          available_now: bool = True,
                          trigger_interval: str | None = None) -> StreamingQuery:
     """Running count of requests per day and letter type.
 
-    State is kept per one-day event-time window and evicted once the watermark
-    (latest request time minus ``lateness``) has passed the window, so state
-    stays bounded however long the stream runs.  ``Day`` is the calendar date
-    of the stored request time; the window only bounds state."""
-    event = F.col("RequestedAt").cast("timestamp")
-    counted = (requests.withColumn("__event", event)
-               .withWatermark("__event", lateness)
-               .groupBy(F.window("__event", "1 day").alias("w"),
-                        F.to_date("RequestedAt").alias("Day"), "LetterType")
-               .agg(F.count(F.lit(1)).alias("Requests"))
-               .select(F.col("w.start").alias("window_start"), "Day", "LetterType", "Requests"))
+    Each micro-batch is counted per (day, letter type) with a partial
+    aggregation and its counts are committed to ``<work_dir>/counts`` once per
+    batch; the running count is the sum over the committed batches.  No
+    request is ever dropped however late it arrives, and the stored counts hold
+    one row per day and type per batch, not one per request.  ``Day`` is the
+    calendar date of the stored request time."""
     sink = UpdateSink(spark, f"{work_dir}/counts", DAILY_SCHEMA)
-    w = counted.writeStream.outputMode("update").foreachBatch(sink.write_batch) \
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.to_date("RequestedAt").alias("Day"), "LetterType") \
+            .agg(F.count(F.lit(1)).alias("Requests"))
+        sink.write_batch(counts, batch_id)
+
+    w = requests.writeStream.foreachBatch(write) \
         .option("checkpointLocation", f"{work_dir}/checkpoint")
     w = w.trigger(availableNow=True) if available_now else \
         w.trigger(processingTime=trigger_interval or "1 minute")
@@ -137,9 +132,10 @@ def count_requests_daily(spark: SparkSession, requests: DataFrame, work_dir: str
 
 
 def read_daily_counts(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Requests per day and letter type over everything processed so far."""
     sink = UpdateSink(spark, f"{work_dir}/counts", DAILY_SCHEMA)
-    latest = sink.latest(["window_start", "Day", "LetterType"])
-    return latest.groupBy("Day", "LetterType").agg(F.sum("Requests").cast("long").alias("Requests"))
+    return sink.updates().groupBy("Day", "LetterType") \
+        .agg(F.sum("Requests").cast("long").alias("Requests"))
 
 
 DEDUP_SCHEMA = "ClaimNumber string, LetterType string, first struct<RequestedAt: timestamp_ntz, RequestID: bigint>"

@@ -1,9 +1,9 @@
-"""Exactly-once sink for streaming aggregations in update mode.
+"""Exactly-once sink for micro-batch outputs written through ``foreachBatch``.
 
 Spark's file sink is exactly-once, but only for append mode.  Running
-aggregations emit *updated* rows each micro-batch, so ``UpdateSink`` writes
-every micro-batch (through ``foreachBatch``) into a folder of its own and then
-records ``(batch_id, folder)`` in a commit log.  A micro-batch replayed after a
+aggregations emit *updated* rows each micro-batch, and per-batch partial
+results are merged on read, so ``UpdateSink`` writes every micro-batch into a
+folder of its own and then records ``(batch_id, folder)`` in a commit log.  A micro-batch replayed after a
 restart writes a new folder and a second record with the same ``batch_id``;
 readers keep one folder per ``batch_id``, so replays never double-count.
 Nothing is overwritten or deleted.

@@ -11,8 +11,9 @@ from .helpers import assert_same_rows
 
 T0 = d.datetime(2024, 5, 1, 10)
 
-# Made-up requests in arrival order; batch 2 holds a request 30 days late and
-# one resubmission stamped earlier than the first request of its claim.
+# Made-up requests in arrival order; later batches hold requests stamped long
+# before requests already seen (one by 400 days), and resubmissions stamped
+# earlier than the first request of their claim.
 BATCHES = [
     [(1, "CLM-1", "denial", T0), (2, "CLM-2", "acknowledgment", T0 + d.timedelta(days=1)),
      (3, "CLM-404", "denial", T0 + d.timedelta(days=40))],
@@ -20,7 +21,8 @@ BATCHES = [
      (5, "CLM-2", "acknowledgment", T0 + d.timedelta(days=10)),
      (6, None, "denial", T0 + d.timedelta(days=41))],
     [(7, "CLM-3", "reservation_of_rights", T0 + d.timedelta(days=45)),
-     (8, "CLM-4", "acknowledgment", T0 + d.timedelta(days=45))],
+     (8, "CLM-4", "acknowledgment", T0 + d.timedelta(days=45)),
+     (9, "CLM-4", "acknowledgment", T0 - d.timedelta(days=400))],
 ]
 
 
@@ -85,4 +87,4 @@ def test_dedup_keeps_earliest_even_if_it_arrives_later(spark, work_dir):
            for r in streams.read_first_requests(spark, work_dir).collect()}
     assert got == {("CLM-1", "denial"): 4, ("CLM-2", "acknowledgment"): 2,
                    ("CLM-404", "denial"): 3, ("CLM-3", "reservation_of_rights"): 7,
-                   ("CLM-4", "acknowledgment"): 8}
+                   ("CLM-4", "acknowledgment"): 9}
