@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Batch jobs open no web server; pass spark.ui.enabled=true to inspect a run.
+    "spark.ui.enabled": "false",
 }
 
 
