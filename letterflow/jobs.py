@@ -339,3 +339,9 @@ def related_claim_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of claims linked through shared vehicles."""
     t = Tables(spark, tables_dir)
     return reports.related_claim_clusters(t.claims, t.vehicles)
+
+
+def claim_letter_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims whose letters would print with empty fields, and why."""
+    t = Tables(spark, tables_dir)
+    return reports.claim_letter_readiness(t.claims, t.vehicles, t.coverage_lines)

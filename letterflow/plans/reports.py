@@ -222,3 +222,27 @@ def related_claim_clusters(claims: DataFrame, vehicles: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ClusterSize"))
     return labels.join(sizes, "label").select(
         "ClaimID", F.col("label").alias("ClusterID"), "ClusterSize")
+
+
+def claim_letter_readiness(claims: DataFrame, vehicles: DataFrame,
+                           coverage_lines: DataFrame) -> DataFrame:
+    """Per claim: can its letters be printed with every field filled?
+
+    ``Vehicles`` = vehicle rows, ``CoveredVehicles`` = those matching a
+    coverage group, ``BlankAmounts`` = printed amounts (five per letter row)
+    that would print empty.  ``Ready`` is true when the claim has a policy
+    number, insured name and loss date, at least one vehicle, every vehicle
+    covered and no blank amount."""
+    from letterflow.functions.text import blank
+    from letterflow.plans.datasets import AMOUNTS
+    base = letter_base(claims, vehicles, coverage_lines)
+    blanks = sum(F.col(a).isNull().cast("int") for a in AMOUNTS)
+    g = base.groupBy("ClaimID", "ClaimNumber", "PolicyNumber", "InsuredName", "LossDate").agg(
+        F.count(F.when(F.col(VEHICLE_ROW), F.lit(1))).alias("Vehicles"),
+        F.count(F.when(F.col(VEHICLE_ROW) & F.col(MATCHED), F.lit(1))).alias("CoveredVehicles"),
+        F.sum(blanks).cast("long").alias("BlankAmounts"))
+    ready = (~blank("PolicyNumber") & ~blank("InsuredName") & F.col("LossDate").isNotNull()
+             & (F.col("Vehicles") > 0) & (F.col("CoveredVehicles") == F.col("Vehicles"))
+             & (F.col("BlankAmounts") == 0))
+    return g.select("ClaimID", "ClaimNumber", "Vehicles", "CoveredVehicles", "BlankAmounts",
+                    ready.alias("Ready"))

@@ -1,0 +1,33 @@
+-- Per claim: vehicle rows, covered ones, blank printed amounts, and readiness.
+WITH cov AS (
+    SELECT PolicyNumber, VIN,
+           max(CASE WHEN CoverageType = 'BI' THEN Limit1 END)       AS BI_PerPerson,
+           max(CASE WHEN CoverageType = 'BI' THEN Limit2 END)       AS BI_PerAccident,
+           max(CASE WHEN CoverageType = 'PD' THEN Limit3 END)       AS PD_Limit,
+           max(CASE WHEN CoverageType = 'COMP' THEN Deductible END) AS COMP_Ded,
+           max(CASE WHEN CoverageType = 'COLL' THEN Deductible END) AS COLL_Ded
+    FROM coverage_lines
+    GROUP BY PolicyNumber, VIN
+), rows AS (
+    SELECT c.ClaimID, c.ClaimNumber, c.PolicyNumber, c.InsuredName, c.LossDate,
+           v.ClaimID IS NOT NULL AS has_vehicle, p.PolicyNumber IS NOT NULL AS matched,
+           (p.BI_PerPerson IS NULL)::INT + (p.BI_PerAccident IS NULL)::INT
+             + (p.PD_Limit IS NULL)::INT + (p.COMP_Ded IS NULL)::INT
+             + (p.COLL_Ded IS NULL)::INT AS blanks
+    FROM claims c
+    LEFT JOIN vehicles v ON c.ClaimID = v.ClaimID
+    LEFT JOIN cov p ON c.PolicyNumber = p.PolicyNumber AND v.VIN = p.VIN
+), g AS (
+    SELECT ClaimID, ClaimNumber, PolicyNumber, InsuredName, LossDate,
+           count(*) FILTER (WHERE has_vehicle) AS Vehicles,
+           count(*) FILTER (WHERE has_vehicle AND matched) AS CoveredVehicles,
+           CAST(sum(blanks) AS BIGINT) AS BlankAmounts
+    FROM rows
+    GROUP BY ALL
+)
+SELECT ClaimID, ClaimNumber, Vehicles, CoveredVehicles, BlankAmounts,
+       PolicyNumber IS NOT NULL AND NOT regexp_matches(PolicyNumber, '^\s*$')
+       AND InsuredName IS NOT NULL AND NOT regexp_matches(InsuredName, '^\s*$')
+       AND LossDate IS NOT NULL AND Vehicles > 0 AND CoveredVehicles = Vehicles
+       AND BlankAmounts = 0 AS Ready
+FROM g
