@@ -40,22 +40,27 @@ def build_session(app_name: str = "letterflow", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
+    """Return the shared folder for checkpoints and job files.
 
-    When the setting is missing and Spark runs in local mode, a fresh temporary
-    folder is created and registered as the checkpoint folder.  On a cluster a
-    missing setting is an error: a machine-local folder would not be visible to
-    the executors.
-    """
+    That is ``spark.checkpoint.dir``, or else a checkpoint folder already set on
+    the SparkContext.  When neither is set and Spark runs in local mode, a
+    fresh temporary folder is created and set as the checkpoint folder.  On a
+    cluster a missing setting is an error: a machine-local folder would not be
+    visible to the executors."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        current = sc.getCheckpointDir()
+        if current:
+            # The context adds a unique sub-folder; its parent is the setting.
+            return current.rstrip("/").rsplit("/", 1)[0]
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage")
         root = tempfile.mkdtemp(prefix="letterflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
