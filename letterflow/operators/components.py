@@ -21,12 +21,17 @@ one small count per round is the only result that reaches the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from letterflow.session import checkpoint_root
 
 
+log = logging.getLogger("letterflow.components")
+
+
 class ComponentsDidNotConverge(RuntimeError):
     pass
 
@@ -40,7 +45,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
     checkpoint_root(spark)
     e = edges.select(left, right).checkpoint()
     labels = e.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
-    for _ in range(max_rounds):
+    for n in range(1, max_rounds + 1):
         right_min = e.join(labels, left).groupBy(right).agg(F.min("label").alias("rlabel"))
         pulled = e.join(right_min, right).groupBy(left).agg(F.min("rlabel").alias("pulled"))
         step = labels.join(pulled, left, "left").select(
@@ -51,6 +56,8 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
             left, "__old", F.least("label", F.coalesce("__plabel", "label")).alias("label")
         ).checkpoint()
         labels = jumped.select(left, "label")
-        if jumped.where(F.col("label") != F.col("__old")).limit(1).count() == 0:
+        changed = jumped.where(F.col("label") != F.col("__old")).limit(1).count()
+        log.info("round %d: labels %s", n, "changed" if changed else "stable")
+        if changed == 0:
             return labels
     raise ComponentsDidNotConverge(f"no fixed point after {max_rounds} rounds")

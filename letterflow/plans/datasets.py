@@ -10,11 +10,15 @@ The plan, for every claim:
 3. those rows are left-joined to the pivot on the claim's policy number and
    the vehicle's VIN.
 
-Three shuffles in total (coverage by its key, claims and vehicles by
-``ClaimID``, the claim-vehicle rows by the coverage key); the pivot's output is
-already partitioned for the last join.  Nothing is broadcast by hand: all three
+Shuffles: coverage lines by policy vehicle (after map-side partial
+aggregation), claims and vehicles by ``ClaimID``, then the claim-vehicle rows
+and the (much smaller) pivot output by the struct join key that spreads rows
+with a NULL policy number or VIN.  Nothing is broadcast by hand: all three
 inputs grow with the business, and AQE switches a join to broadcast only when a
-side's measured size is below ``spark.sql.autoBroadcastJoinThreshold``.
+side's measured size is below ``spark.sql.autoBroadcastJoinThreshold``.  Only
+the denial wording needs the governing state; its string maximum makes the
+pivot a sort-based aggregation, and jobs that do not use the state have it
+pruned from the plan and keep the hash aggregation.
 
 ``lenient=True`` compares policy numbers, VINs, coverage codes and states
 ignoring case and trailing spaces, as a case-insensitive database would.
