@@ -104,18 +104,33 @@ def claim_vehicle_rows(claims: DataFrame, vehicles: DataFrame,
     Keeps all claim columns, adds the vehicle's ``VIN``, the printed
     ``Vehicle`` label and the boolean ``__vehicle_row`` (false for the row of a
     claim without vehicles).  Repeated vehicle rows repeat; vehicles whose
-    ClaimID is on no claim drop out.  Claims always carry a ClaimID; pass
-    ``spread_by`` when the left rows may lack one (requests matching no claim)
-    so that those rows are spread instead of meeting in one partition."""
-    v = vehicles.select("ClaimID", "VIN", vehicle_label().alias("Vehicle"),
-                        F.lit(True).alias(VEHICLE_ROW))
+    ClaimID is on no claim drop out.
+
+    Written as an inner join plus the claims without vehicles rather than one
+    left join: a claim holding a large share of all vehicle rows is then a
+    skewed key of an inner join, which AQE splits, and the claims without
+    vehicles are found against the vehicles' distinct ClaimIDs.  Claims always
+    carry a ClaimID; pass ``spread_by`` when the left rows may lack one
+    (requests matching no claim) so that those rows are spread over all
+    partitions instead of meeting in one."""
+    v = vehicles.select("ClaimID", "VIN", vehicle_label().alias("Vehicle"))
+    known = vehicles.select("ClaimID").distinct()
     if spread_by is None:
-        rows = claims.join(v, "ClaimID", "left")
+        # Both branches shuffle the same filtered claims, so Spark shuffles
+        # them once and reuses the exchange.
+        keyed = claims.where(F.col("ClaimID").isNotNull())
+        with_vehicle = keyed.join(v, "ClaimID", "inner").withColumn(VEHICLE_ROW, F.lit(True))
+        without = keyed.join(known, "ClaimID", "left_anti") \
+            .unionByName(claims.where(F.col("ClaimID").isNull()))
     else:
-        rows = left_join_spread_nulls(claims, v, ["ClaimID"], spread_by=list(spread_by))
-    return (rows.withColumn("Vehicle", F.coalesce("Vehicle", vehicle_label(
-                F.lit(None), F.lit(None), F.lit(None))))
-                .withColumn(VEHICLE_ROW, F.coalesce(VEHICLE_ROW, F.lit(False))))
+        with_vehicle = claims.join(v, "ClaimID", "inner").withColumn(VEHICLE_ROW, F.lit(True))
+        marked = left_join_spread_nulls(claims, known.withColumn("__has_vehicle", F.lit(True)),
+                                        ["ClaimID"], spread_by=list(spread_by))
+        without = marked.where(F.col("__has_vehicle").isNull()).drop("__has_vehicle")
+    without = (without.withColumn("VIN", F.lit(None).cast("string"))
+               .withColumn("Vehicle", vehicle_label(F.lit(None), F.lit(None), F.lit(None)))
+               .withColumn(VEHICLE_ROW, F.lit(False)))
+    return with_vehicle.unionByName(without)
 
 
 def attach_coverage(rows: DataFrame, groups: DataFrame, lenient: bool = False,
