@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
@@ -93,9 +93,10 @@ class IncrementalAcknowledgments:
         if not folders:
             return self.spark.createDataFrame([], ACK_SCHEMA)
         rows = self.spark.read.schema(ACK_SCHEMA + ", __run bigint").parquet(*folders)
-        latest = F.max("__run").over(Window.partitionBy("ClaimNumber"))
-        return rows.withColumn("__latest", latest) \
-            .where(F.col("__run") == F.col("__latest")).select(*ACK_COLUMNS)
+        # The latest run per claim number, combined map-side; joining it back
+        # keeps a claim with very many rows splittable, unlike a window.
+        latest = rows.groupBy("ClaimNumber").agg(F.max("__run").alias("__run"))
+        return rows.join(latest, ["ClaimNumber", "__run"], "left_semi").select(*ACK_COLUMNS)
 
 
 class IncrementalLetters:
