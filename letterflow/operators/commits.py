@@ -23,7 +23,7 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
-        self.schema = schema + ", committed_at timestamp"
+        self.schema = schema + ", seq bigint, committed_at timestamp"
 
     def entries(self) -> DataFrame:
         try:
@@ -34,12 +34,15 @@ class CommitLog:
             raise
 
     def append(self, **fields) -> None:
-        record = {**fields, "committed_at": _dt.datetime.now(_dt.timezone.utc)
-                  .replace(tzinfo=None)}
+        """Append one record, numbered one above the greatest number so far
+        (order does not depend on the clocks of the machines that wrote)."""
+        last = self.entries().agg(F.max("seq")).first()[0]
+        record = {**fields, "seq": (last or 0) + 1,
+                  "committed_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)}
         df = self.spark.createDataFrame([record], self.schema).coalesce(1)
         df.write.mode("append").parquet(self.path)
 
-    def latest(self, order_by: str) -> Row | None:
+    def latest(self, order_by: str = "seq") -> Row | None:
         """The entry with the greatest ``order_by`` value, or None."""
-        rows = self.entries().orderBy(F.desc(order_by)).limit(1).collect()
+        rows = self.entries().orderBy(F.desc(order_by), F.desc("seq")).limit(1).collect()
         return rows[0] if rows else None

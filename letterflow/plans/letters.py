@@ -133,7 +133,7 @@ class LetterExport:
 
     def current(self) -> DataFrame:
         """The letters of the latest committed export."""
-        last = self.log.latest("committed_at")
+        last = self.log.latest()
         if last is None:
             return self.spark.createDataFrame([], RENDER_SCHEMA)
         return (self.spark.read.schema(RENDER_SCHEMA).format(self.fmt).load(last["folder"])

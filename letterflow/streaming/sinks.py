@@ -34,7 +34,7 @@ class UpdateSink:
 
     def updates(self) -> DataFrame:
         """All committed updates, one folder per micro-batch, with ``__batch``."""
-        first = F.row_number().over(Window.partitionBy("batch_id").orderBy("committed_at"))
+        first = F.row_number().over(Window.partitionBy("batch_id").orderBy("seq"))
         commits = self.log.entries().withColumn("__n", first).where(F.col("__n") == 1)
         folders = [r["folder"] for r in commits.select("folder").collect()]
         if not folders:
