@@ -3,7 +3,6 @@
 import datetime as d
 import math
 
-from pyspark.sql import functions as F
 
 from letterflow.plans import reports
 from letterflow.sources.tables import CLAIMS, COVERAGE_LINES
