@@ -158,6 +158,22 @@ def letter_base(claims: DataFrame, vehicles: DataFrame, coverage_lines: DataFram
     return attach_coverage(rows, coverage_groups(coverage_lines, lenient), lenient)
 
 
+def restrict_to_claims(claims: DataFrame, vehicles: DataFrame,
+                       coverage_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vehicles of ``claims`` and the coverage lines of their policy vehicles.
+
+    For a small set of claims (an incremental run) the key sets are small and
+    are broadcast by measured size, so the large tables are filtered while
+    scanned instead of pivoted whole.  Every line of a matching policy vehicle
+    is kept, so the coverage groups of these claims are unchanged."""
+    v = vehicles.join(claims.select("ClaimID"), "ClaimID", "left_semi")
+    keys = claims.select("ClaimID", "PolicyNumber").join(v.select("ClaimID", "VIN"), "ClaimID") \
+        .select("PolicyNumber", "VIN").where(F.col("PolicyNumber").isNotNull()
+                                             & F.col("VIN").isNotNull()).distinct()
+    lines = coverage_lines.join(keys, ["PolicyNumber", "VIN"], "left_semi")
+    return v, lines
+
+
 def claim_coverage_base(claims: DataFrame, vehicles: DataFrame,
                         coverage_lines: DataFrame) -> DataFrame:
     """Claim-vehicle rows with the identifiers and the coverage amounts."""

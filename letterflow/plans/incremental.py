@@ -1,7 +1,8 @@
 """Incremental forms of the acknowledgment dataset and of letter rendering.
 
 Both keep a stored table current by processing only what arrived since the
-last completed run.  Each run writes its rows into a folder of its own and
+last completed run; after the first run, vehicles and coverage lines are cut
+down to the new claims' keys before the joins and the pivot.  Each run writes its rows into a folder of its own and
 then appends one commit record naming that folder together with the run's
 high-water mark (the greatest ``ReportedAt`` or ``RequestID`` it processed).
 Readers only see committed folders, so a run that stops half-way changes
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 from letterflow.operators.commits import CommitLog
-from letterflow.plans.datasets import ACK_COLUMNS, acknowledgment_dataset
+from letterflow.plans.datasets import ACK_COLUMNS, acknowledgment_dataset, restrict_to_claims
 from letterflow.plans.letters import RENDER_COLUMNS, RENDER_SCHEMA, lookup, render
 
 ACK_SCHEMA = ("ClaimNumber string, PolicyNumber string, InsuredName string, LossDate date, "
@@ -84,6 +85,8 @@ class IncrementalAcknowledgments:
             return 0
         new = new.where(F.col("ReportedAt") <= F.lit(mark))
         run = 1 if last is None else int(last["run"]) + 1
+        if last is not None:
+            vehicles, coverage_lines = restrict_to_claims(new, vehicles, coverage_lines)
         rows = acknowledgment_dataset(new, vehicles, coverage_lines) \
             .withColumn("__run", F.lit(run).cast("long"))
         return self.runs.write_run(rows, mark, run)
@@ -119,6 +122,10 @@ class IncrementalLetters:
             return 0
         new = new.where(F.col("RequestID") <= F.lit(mark))
         run = 1 if last is None else int(last["run"]) + 1
+        if last is not None:
+            requested = claims.join(new.select("ClaimNumber").distinct(), "ClaimNumber",
+                                    "left_semi")
+            vehicles, coverage_lines = restrict_to_claims(requested, vehicles, coverage_lines)
         rows = render(lookup(new, claims, vehicles, coverage_lines), templates)
         return self.runs.write_run(rows, mark, run)
 
