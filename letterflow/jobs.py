@@ -325,8 +325,8 @@ def refresh_all(spark: SparkSession, tables_dir: str, claim_target: sync.Target,
         try:
             res = runner(spark, tables_dir, target, f"{state_dir.rstrip('/')}/{label}")
             records.append((label, res.rows, res.columns, "replaced"))
-        except sync.EmptyExtractError:
-            records.append((label, 0, None, "empty_source"))
+        except sync.EmptyExtractError as err:
+            records.append((label, 0, err.columns, "empty_source"))
             ok = False
         except Exception:
             log.exception("refresh %s failed", label)

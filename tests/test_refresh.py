@@ -115,3 +115,21 @@ def test_parameter_is_data(spark):
     long_value = "P2" + " " * 300
     assert sync.claim_extract_for_policy(spark, claims, long_value).count() == 0
     assert sync.claim_extract_for_policy(spark, claims, "' OR '1'='1").count() == 0
+
+
+def test_refresh_log_reports_each_target(spark, work_dir):
+    from letterflow import jobs
+    from .conftest import SMALL
+    db = f"t_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{work_dir}/wh'")
+    spark.sql(f"CREATE TABLE {db}.claims_x (Number STRING, PolicyNumber STRING, "
+              f"LossDate DATE, InsuredName STRING) USING parquet")
+    # A denial target too narrow for the six-column extract: that refresh fails.
+    spark.sql(f"CREATE TABLE {db}.denials_x (A STRING) USING parquet")
+    log, ok = jobs.refresh_all(spark, SMALL, sync.TableTarget(spark, f"{db}.claims_x"),
+                               sync.TableTarget(spark, f"{db}.denials_x"), f"{work_dir}/state")
+    rows = {r.Target: (r.Rows, r.Columns, r.Outcome) for r in log.collect()}
+    assert rows["claim_extract"] == (100, 4, "replaced")
+    assert rows["denial_letters"][2] == "failed"
+    assert ok is False
+    assert spark.table(f"{db}.claims_x").count() == 100
