@@ -174,15 +174,20 @@ def letter_batch(spark: SparkSession, requests: DataFrame, claims: DataFrame,
 def lookup_from_base(requests: DataFrame, base: DataFrame) -> DataFrame:
     """The lookup against prepared letter rows of all claims (``letter_base``
     with denial wording), one join on claim number.  Used by the streaming
-    form, where the prepared rows are reused by every micro-batch."""
-    b = base.withColumn("__claim_found", F.lit(True))
+    form, where the prepared rows are reused by every micro-batch.
+
+    Requests that cannot match (no claim number, or a letter type other than
+    the two datasets) skip the join; the others join on the plain claim
+    number, so a base bucketed by claim number is not shuffled."""
     req = requests.select("RequestID", "ClaimNumber", "LetterType")
-    j = left_join_spread_nulls(req, b, ["ClaimNumber"], spread_by=["RequestID"],
-                               unmatchable=~_known_type())
+    matchable = F.coalesce(_known_type() & F.col("ClaimNumber").isNotNull(), F.lit(False))
+    joined = req.where(matchable).join(base.withColumn("__claim_found", F.lit(True)),
+                                       "ClaimNumber", "left")
+    rows = joined.unionByName(req.where(~matchable), allowMissingColumns=True)
     status = (F.when(~_known_type(), F.lit("unknown_type"))
                .when(F.col("__claim_found").isNull(), F.lit("unknown_claim"))
                .otherwise(F.lit("ok")))
-    return _letter_columns(j.withColumn("Status", status))
+    return _letter_columns(rows.withColumn("Status", status))
 
 
 def _letter_columns(rows: DataFrame) -> DataFrame:

@@ -45,24 +45,29 @@ def _start_append(df: DataFrame, out_dir: str, checkpoint: str, available_now: b
     return w.start()
 
 
-def prepare_letter_base(claims: DataFrame, vehicles: DataFrame, coverage_lines: DataFrame,
-                        path: str, reason: str = DEFAULT_DENIAL_REASON) -> None:
+def prepare_letter_base(spark: SparkSession, claims: DataFrame, vehicles: DataFrame,
+                        coverage_lines: DataFrame, table: str, path: str, buckets: int = 64,
+                        reason: str = DEFAULT_DENIAL_REASON) -> None:
     """Write the letter rows of all claims (both letter types' columns) once,
-    for the request stream to join against."""
+    as table ``table`` stored at ``path`` and bucketed by claim number.
+
+    Each micro-batch of requests is then shuffled into the same buckets and
+    joined bucket by bucket; the prepared rows are never shuffled again."""
     base = with_denial_wording(letter_base(claims, vehicles, coverage_lines), reason)
-    base.write.mode("errorifexists").parquet(path)
+    (base.write.format("parquet").bucketBy(buckets, "ClaimNumber").sortBy("ClaimNumber")
+        .option("path", path).mode("errorifexists").saveAsTable(table))
 
 
-def answer_requests(spark: SparkSession, requests: DataFrame, base_path: str, work_dir: str,
+def answer_requests(spark: SparkSession, requests: DataFrame, base_table: str, work_dir: str,
                     available_now: bool = True,
                     trigger_interval: str | None = None) -> StreamingQuery:
     """Answer a stream of letter requests with their letter rows.
 
-    Each micro-batch joins its requests with the prepared letter rows at
-    ``base_path`` on claim number.  Output rows go to ``<work_dir>/answers``
+    Each micro-batch joins its requests with the prepared letter rows of
+    ``base_table`` on claim number.  Output rows go to ``<work_dir>/answers``
     (exactly-once file sink), progress to ``<work_dir>/checkpoint``; starting
     again with the same folders resumes where the last run stopped."""
-    answers = lookup_from_base(requests, spark.read.parquet(base_path))
+    answers = lookup_from_base(requests, spark.table(base_table))
     q = _start_append(answers, f"{work_dir}/answers", f"{work_dir}/checkpoint",
                       available_now, trigger_interval)
     if available_now:

@@ -1,6 +1,7 @@
 """Streaming jobs: results equal the batch forms, across a restart."""
 
 import datetime as d
+import uuid
 
 from letterflow.plans.letters import lookup
 from letterflow.sources.tables import LETTER_REQUESTS
@@ -37,8 +38,9 @@ def all_requests(spark):
 
 def test_request_answers_survive_restart(spark, work_dir):
     claims, vehicles, coverage = frames(spark)
-    base = f"{work_dir}/base"
-    streams.prepare_letter_base(claims, vehicles, coverage, base)
+    base = f"letter_base_{uuid.uuid4().hex[:10]}"
+    streams.prepare_letter_base(spark, claims, vehicles, coverage, base, f"{work_dir}/base",
+                                buckets=4)
     src = f"{work_dir}/in"
     land(spark, src, 0)
     streams.answer_requests(spark, streams.request_stream(spark, src + "/*"), base, work_dir)
