@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from letterflow.functions.names import name_key
+from letterflow.functions.text import blank
+from letterflow.operators.components import bipartite_components
 from letterflow.operators.joins import left_join_spread_nulls
-from letterflow.plans.datasets import MATCHED, VEHICLE_ROW, letter_base
+from letterflow.plans.datasets import AMOUNTS, MATCHED, VEHICLE_ROW, letter_base
 
 # Coverage codes and the amount each one is measured by.
 AMOUNT_BY_TYPE = {"BI": "Limit1", "UM": "Limit1", "MED": "Limit1",
@@ -214,7 +216,6 @@ def related_claim_clusters(claims: DataFrame, vehicles: DataFrame) -> DataFrame:
 
     One row per claim that has a usable VIN: ``ClusterID`` is the least
     ClaimID of its cluster and ``ClusterSize`` the number of claims in it."""
-    from letterflow.operators.components import bipartite_components
     edges = (vehicles.where(F.col("VIN").isNotNull() & (F.col("VIN") != F.lit("UNKNOWN")))
              .join(claims.select("ClaimID"), "ClaimID", "left_semi")
              .select("ClaimID", "VIN").dropDuplicates())
@@ -233,8 +234,6 @@ def claim_letter_readiness(claims: DataFrame, vehicles: DataFrame,
     that would print empty.  ``Ready`` is true when the claim has a policy
     number, insured name and loss date, at least one vehicle, every vehicle
     covered and no blank amount."""
-    from letterflow.functions.text import blank
-    from letterflow.plans.datasets import AMOUNTS
     base = letter_base(claims, vehicles, coverage_lines)
     blanks = sum(F.col(a).isNull().cast("int") for a in AMOUNTS)
     g = base.groupBy("ClaimID", "ClaimNumber", "PolicyNumber", "InsuredName", "LossDate").agg(
