@@ -75,3 +75,14 @@ def test_latest_requests(spark):
             (3, "C", "denial", T + d.timedelta(days=1)), (4, "C", None, T)]
     got = letters.latest_requests(requests(spark, rows)).collect()
     assert [(r.RequestID, r.Requests) for r in got] == [(3, 3)]
+
+
+def test_export_keeps_text_byte_for_byte(spark, work_dir):
+    from letterflow.plans.letters import RENDER_SCHEMA
+    # Made-up letter texts with line breaks, tabs, quotes and non-Latin letters.
+    texts = [(1, "C1", "denial", "  ", "Line one\nLine two\t\"quoted\" $5 {X}\r\nЁжик 日本 ✓"),
+             (2, "C2", "acknowledgment", "2020 A B", None)]
+    rendered = spark.createDataFrame(texts, RENDER_SCHEMA)
+    export = letters.LetterExport(spark, f"{work_dir}/export")
+    export.write(rendered, "only")
+    assert sorted(tuple(r) for r in export.current().collect()) == sorted(texts)

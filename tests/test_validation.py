@@ -73,3 +73,14 @@ def test_schema_mismatch_is_reported():
     wrong = T.StructType([T.StructField("ClaimID", T.StringType())])
     with pytest.raises(SchemaMismatchError):
         check_schema(wrong, CLAIMS, "claims")
+
+
+def test_validation_job_fails_on_changed_schema(spark, work_dir):
+    from letterflow import jobs
+    # Made-up claims extract whose ClaimID arrives as text.
+    spark.createDataFrame([("1", "CLM-1", "P", None, "N", None)],
+                          "ClaimID string, ClaimNumber string, PolicyNumber string, "
+                          "LossDate date, InsuredName string, ReportedAt timestamp_ntz") \
+        .write.parquet(f"{work_dir}/claims.parquet")
+    with pytest.raises(SchemaMismatchError):
+        jobs.claims_validation(spark, work_dir)
