@@ -136,6 +136,13 @@ def count_requests_daily(spark: SparkSession, requests: DataFrame, work_dir: str
     return q
 
 
+def compact_daily_counts(spark: SparkSession, work_dir: str) -> int | None:
+    """Fold the committed per-batch counts into one snapshot of totals."""
+    sink = UpdateSink(spark, f"{work_dir}/counts", DAILY_SCHEMA)
+    return sink.compact(lambda u: u.groupBy("Day", "LetterType")
+                        .agg(F.sum("Requests").cast("long").alias("Requests")))
+
+
 def read_daily_counts(spark: SparkSession, work_dir: str) -> DataFrame:
     """Requests per day and letter type over everything processed so far."""
     sink = UpdateSink(spark, f"{work_dir}/counts", DAILY_SCHEMA)
@@ -169,6 +176,13 @@ def first_requests(spark: SparkSession, requests: DataFrame, work_dir: str,
     return q
 
 
+def compact_first_requests(spark: SparkSession, work_dir: str) -> int | None:
+    """Fold the committed updates into one snapshot of the earliest requests."""
+    sink = UpdateSink(spark, f"{work_dir}/first", DEDUP_SCHEMA)
+    return sink.compact(lambda u: u.groupBy("ClaimNumber", "LetterType")
+                        .agg(F.min("first").alias("first")))
+
+
 def read_first_requests(spark: SparkSession, work_dir: str) -> DataFrame:
     sink = UpdateSink(spark, f"{work_dir}/first", DEDUP_SCHEMA)
     # The least value over every emitted update is the final state.

@@ -69,8 +69,11 @@ def test_claims_stream_gives_acknowledgments(spark, work_dir):
 
 def test_daily_counts_count_late_requests(spark, work_dir):
     src = f"{work_dir}/in"
-    for i in range(len(BATCHES)):
-        land(spark, src, i)
+    land(spark, src, 0)
+    land(spark, src, 1)
+    streams.count_requests_daily(spark, streams.request_stream(spark, src + "/*"), work_dir)
+    assert streams.compact_daily_counts(spark, work_dir) == 1
+    land(spark, src, 2)
     streams.count_requests_daily(spark, streams.request_stream(spark, src + "/*"), work_dir)
     got = streams.read_daily_counts(spark, work_dir).collect()
     expected = all_requests(spark).selectExpr("to_date(RequestedAt) AS Day", "LetterType") \
@@ -85,6 +88,7 @@ def test_dedup_keeps_earliest_even_if_it_arrives_later(spark, work_dir):
     land(spark, src, 1)
     land(spark, src, 2)
     streams.first_requests(spark, streams.request_stream(spark, src + "/*"), work_dir)
+    streams.compact_first_requests(spark, work_dir)
     got = {(r.ClaimNumber, r.LetterType): r.RequestID
            for r in streams.read_first_requests(spark, work_dir).collect()}
     assert got == {("CLM-1", "denial"): 4, ("CLM-2", "acknowledgment"): 2,
