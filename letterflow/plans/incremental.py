@@ -7,7 +7,9 @@ then appends one commit record naming that folder together with the run's
 high-water mark (the greatest ``ReportedAt`` or ``RequestID`` it processed).
 Readers only see committed folders, so a run that stops half-way changes
 nothing, and a rerun starts again from the last committed mark: no row is lost
-or stored twice, and nothing is overwritten or deleted.
+or stored twice, and nothing is overwritten or deleted.  ``compact`` folds the
+committed runs into one snapshot folder so that readers of a long-lived table
+do not open one folder per run.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ class _RunLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = CommitLog(spark, f"{self.root}/_commits",
-                             f"folder string, run bigint, high_water {mark_type}, rows bigint")
+                             f"folder string, run bigint, high_water {mark_type}, rows bigint, "
+                             "kind string")
 
     def last(self):
         return self.log.latest("run")
@@ -41,19 +44,35 @@ class _RunLog:
         return f"{self.root}/runs/run-{uuid.uuid4().hex}"
 
     def committed_folders(self) -> list[str]:
-        # One small record per completed run: the list of folders to read.
-        return [r["folder"] for r in
-                self.log.entries().select("folder").distinct().collect()]
-
-    def write_run(self, rows: DataFrame, mark, run: int) -> int:
-        folder = self.new_folder()
-        obs = Observation(f"run-{run}")
+        """The latest snapshot's folder, then the folders of the runs after it:
+        one small record per run or snapshot."""
+        entries = self.log.entries()
+        snap = entries.where(F.col("kind") == "snapshot") \
+            .orderBy(F.desc("run"), F.desc("seq")).limit(1).collect()
+        runs = entries.where(F.col("kind") == "run")
+        if snap:
+            runs = runs.where(F.col("run") > snap[0]["run"])
+        return ([snap[0]["folder"]] if snap else []) + \
+            [r["folder"] for r in runs.select("folder").distinct().collect()]
+
+    def write_run(self, rows: DataFrame, mark, run: int, kind: str = "run") -> int:
+        folder = self.new_folder() if kind == "run" else \
+            f"{self.root}/snapshots/upto-{run}-{uuid.uuid4().hex}"
+        obs = Observation(f"{kind}-{run}")
         rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
             .parquet(folder)
         n = int(obs.get["rows"])
-        self.log.append(folder=folder, run=run, high_water=mark, rows=n)
+        self.log.append(folder=folder, run=run, high_water=mark, rows=n, kind=kind)
         return n
 
+    def compact(self, current: DataFrame) -> int:
+        """Store ``current`` (the table as readers see it) as one snapshot that
+        replaces every committed run for readers; returns its rows."""
+        last = self.last()
+        if last is None:
+            return 0
+        return self.write_run(current, last["high_water"], int(last["run"]), kind="snapshot")
+
 
 class IncrementalAcknowledgments:
     """Acknowledgment rows kept current per claim number.
@@ -101,6 +120,15 @@ class IncrementalAcknowledgments:
         latest = rows.groupBy("ClaimNumber").agg(F.max("__run").alias("__run"))
         return rows.join(latest, ["ClaimNumber", "__run"], "left_semi").select(*ACK_COLUMNS)
 
+    def compact(self) -> int:
+        """Fold all committed runs into one snapshot (rows keep the latest run
+        number, so later runs still replace their claims)."""
+        last = self.runs.last()
+        if last is None:
+            return 0
+        rows = self.current().withColumn("__run", F.lit(int(last["run"])).cast("long"))
+        return self.runs.compact(rows)
+
 
 class IncrementalLetters:
     """Rendered letters appended per run for requests not yet processed."""
@@ -134,3 +162,7 @@ class IncrementalLetters:
         if not folders:
             return self.spark.createDataFrame([], RENDER_SCHEMA)
         return self.spark.read.schema(RENDER_SCHEMA).parquet(*folders).select(*RENDER_COLUMNS)
+
+    def compact(self) -> int:
+        """Fold all committed runs into one snapshot."""
+        return self.runs.compact(self.current())
