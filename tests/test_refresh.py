@@ -133,3 +133,16 @@ def test_refresh_log_reports_each_target(spark, work_dir):
     assert rows["denial_letters"][2] == "failed"
     assert ok is False
     assert spark.table(f"{db}.claims_x").count() == 100
+
+
+def test_any_limit_returns_distinct_unchanged_claims(spark):
+    from letterflow import jobs
+    from .conftest import SMALL
+    from .helpers import duck
+    got = [tuple(r) for r in jobs.claim_extract_any_limit(spark, SMALL).collect()]
+    all_rows = set(duck(SMALL).execute(
+        "SELECT ClaimNumber, PolicyNumber, LossDate, InsuredName FROM claims").fetchall())
+    assert len(got) == min(100, len(all_rows)) == len(set(got))
+    assert set(got) <= all_rows
+    few = jobs.claim_extract_any_limit(spark, SMALL, n=5000).count()
+    assert few == len(all_rows)
