@@ -97,8 +97,7 @@ def coverage_wording(coverage_lines: DataFrame) -> DataFrame:
                     state_wording(F.col("State")).alias("CoverageDescription"))
 
 
-def claim_vehicle_rows(claims: DataFrame, vehicles: DataFrame,
-                       spread_by: Sequence[str] | None = None) -> DataFrame:
+def claim_vehicle_rows(claims: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Every claim with each of its vehicles, keeping claims without any.
 
     Keeps all claim columns, adds the vehicle's ``VIN``, the printed
@@ -109,24 +108,16 @@ def claim_vehicle_rows(claims: DataFrame, vehicles: DataFrame,
     Written as an inner join plus the claims without vehicles rather than one
     left join: a claim holding a large share of all vehicle rows is then a
     skewed key of an inner join, which AQE splits, and the claims without
-    vehicles are found against the vehicles' distinct ClaimIDs.  Claims always
-    carry a ClaimID; pass ``spread_by`` when the left rows may lack one
-    (requests matching no claim) so that those rows are spread over all
-    partitions instead of meeting in one."""
+    vehicles are found against the vehicles' distinct ClaimIDs.  Both branches
+    shuffle the same rows, so Spark shuffles them once.  Rows without a ClaimID
+    (requests that matched no claim) bypass the joins instead of meeting in
+    one partition."""
     v = vehicles.select("ClaimID", "VIN", vehicle_label().alias("Vehicle"))
     known = vehicles.select("ClaimID").distinct()
-    if spread_by is None:
-        # Both branches shuffle the same filtered claims, so Spark shuffles
-        # them once and reuses the exchange.
-        keyed = claims.where(F.col("ClaimID").isNotNull())
-        with_vehicle = keyed.join(v, "ClaimID", "inner").withColumn(VEHICLE_ROW, F.lit(True))
-        without = keyed.join(known, "ClaimID", "left_anti") \
-            .unionByName(claims.where(F.col("ClaimID").isNull()))
-    else:
-        with_vehicle = claims.join(v, "ClaimID", "inner").withColumn(VEHICLE_ROW, F.lit(True))
-        marked = left_join_spread_nulls(claims, known.withColumn("__has_vehicle", F.lit(True)),
-                                        ["ClaimID"], spread_by=list(spread_by))
-        without = marked.where(F.col("__has_vehicle").isNull()).drop("__has_vehicle")
+    keyed = claims.where(F.col("ClaimID").isNotNull())
+    with_vehicle = keyed.join(v, "ClaimID", "inner").withColumn(VEHICLE_ROW, F.lit(True))
+    without = keyed.join(known, "ClaimID", "left_anti") \
+        .unionByName(claims.where(F.col("ClaimID").isNull()))
     without = (without.withColumn("VIN", F.lit(None).cast("string"))
                .withColumn("Vehicle", vehicle_label(F.lit(None), F.lit(None), F.lit(None)))
                .withColumn(VEHICLE_ROW, F.lit(False)))

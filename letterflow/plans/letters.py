@@ -63,7 +63,7 @@ def lookup(requests: DataFrame, claims: DataFrame, vehicles: DataFrame,
     matching nothing gives one row with Status ``unknown_type`` or
     ``unknown_claim`` and NULL letter columns."""
     rc = _requests_to_claims(requests, claims)
-    rows = claim_vehicle_rows(rc, vehicles, spread_by=["RequestID"])
+    rows = claim_vehicle_rows(rc, vehicles)
     rows = attach_coverage(rows, coverage_groups(coverage_lines),
                            spread_by=["RequestID", "VIN", "Vehicle"])
     rows = with_denial_wording(rows, reason).withColumn("Status", _status())
