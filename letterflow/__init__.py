@@ -14,6 +14,8 @@ Layout:
                   joins, rule-based validation, template filling, components
 * ``plans``     - the jobs themselves, each a function of DataFrames or paths
 * ``streaming`` - Structured Streaming forms of the request and claim jobs
+* ``jobs``      - one ``(spark, tables_dir)`` function per job; ``python -m
+                  letterflow`` runs them from the command line
 """
 
 __version__ = "0.1.0"
