@@ -52,7 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster a missing setting is an error: a machine-local folder would not be
     visible to the executors."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no local SparkContext: the setting is all.
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        return root.rstrip("/")
     if not root:
         current = sc.getCheckpointDir()
         if current:
