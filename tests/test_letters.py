@@ -86,3 +86,16 @@ def test_export_keeps_text_byte_for_byte(spark, work_dir):
     export = letters.LetterExport(spark, f"{work_dir}/export")
     export.write(rendered, "only")
     assert sorted(tuple(r) for r in export.current().collect()) == sorted(texts)
+
+
+def test_failed_export_keeps_the_previous_one(spark, work_dir):
+    import pytest
+    from pyspark.sql import functions as F
+    from letterflow.plans.letters import RENDER_SCHEMA
+    good = spark.createDataFrame([(1, "C1", "denial", "V", "text")], RENDER_SCHEMA)
+    export = letters.LetterExport(spark, f"{work_dir}/export")
+    export.write(good, "first")
+    failing = good.withColumn("LetterText", F.raise_error(F.lit("render failed")).cast("string"))
+    with pytest.raises(Exception):
+        export.write(failing, "second")
+    assert [tuple(r) for r in export.current().collect()] == [tuple(r) for r in good.collect()]

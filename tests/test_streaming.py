@@ -94,3 +94,13 @@ def test_dedup_keeps_earliest_even_if_it_arrives_later(spark, work_dir):
     assert got == {("CLM-1", "denial"): 4, ("CLM-2", "acknowledgment"): 2,
                    ("CLM-404", "denial"): 3, ("CLM-3", "reservation_of_rights"): 7,
                    ("CLM-4", "acknowledgment"): 9}
+
+
+def test_replayed_batch_counts_once(spark, work_dir):
+    from letterflow.streaming.sinks import UpdateSink
+    sink = UpdateSink(spark, f"{work_dir}/sink", streams.DAILY_SCHEMA)
+    batch = spark.createDataFrame([(d.date(2024, 1, 1), "denial", 3)], streams.DAILY_SCHEMA)
+    sink.write_batch(batch, 0)
+    sink.write_batch(batch, 0)  # the same micro-batch written again after a restart
+    got = sink.updates().groupBy("Day", "LetterType").sum("Requests").collect()
+    assert [r[2] for r in got] == [3]
