@@ -14,8 +14,8 @@ literal 0 on the right would be turned by the optimizer into a filter after
 the join and stop being a shuffle key.  A row with a NULL key has a non-zero
 salt, so its struct never equals a right-hand struct, whose salt is 0.
 
-The right side can be grouped or partitioned by ``right_key`` ahead of the join
-(as the coverage pivot is), so the join reuses that partitioning.
+``left_key`` and ``right_key`` build the two struct keys for callers that join
+themselves (the coverage join adds the right key to the pivot's output).
 """
 
 from __future__ import annotations
