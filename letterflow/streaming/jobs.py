@@ -1,11 +1,13 @@
 """Streaming jobs over request and claim files landing in a folder.
 
 Sources are file streams with a declared schema, read in arrival order (one
-file per micro-batch by default).  The fixed tables a stream is joined with
-(claims, vehicles, coverage) are prepared once and written to the work folder
-before the stream starts, so each micro-batch runs one stream-static join
-against a stored table instead of re-deriving it.  Progress lives in the
-checkpoint folder; restarting from it neither loses nor repeats rows.
+file per micro-batch by default).  What a stream is joined with is prepared
+once before it starts: the request stream joins one table of letter rows
+bucketed by claim number, the claim stream joins the vehicles and a stored
+coverage pivot, so no micro-batch re-derives them.  The counting and
+de-duplication streams write through an exactly-once update sink.  Progress
+lives in the checkpoint folder; restarting from it neither loses nor repeats
+rows.
 """
 
 from __future__ import annotations
