@@ -6,7 +6,8 @@
         --claim-table letters.claim_extract --denial-table letters.denial_letters
 
 ``run`` writes the job's result to a new folder (it fails rather than overwrite).
-``refresh`` runs both guarded refreshes, prints one log line per target and
+``refresh`` runs both guarded refreshes into catalog tables, or with
+``--jdbc-url`` into tables of a database, prints one log line per target and
 exits with status 1 if any refresh did not replace its target.
 """
 
@@ -46,6 +47,10 @@ def main(argv: list[str] | None = None) -> int:
     ref.add_argument("--state", required=True, help="shared folder for staged extracts")
     ref.add_argument("--claim-table", required=True)
     ref.add_argument("--denial-table", required=True)
+    ref.add_argument("--jdbc-url", default=None,
+                     help="targets are tables of this database instead of catalog tables")
+    ref.add_argument("--jdbc-property", action="append", default=[], metavar="KEY=VALUE",
+                     help="JDBC connection property, e.g. driver=...; repeatable")
     for p in (run, ref):
         p.add_argument("--master", default=None)
     args = parser.parse_args(argv)
@@ -64,8 +69,14 @@ def main(argv: list[str] | None = None) -> int:
             writer = writer.option("header", "true")
         writer.save(args.out)
         return 0
-    log, ok = jobs.refresh_all(spark, args.tables, sync.TableTarget(spark, args.claim_table),
-                               sync.TableTarget(spark, args.denial_table), args.state)
+    if args.jdbc_url:
+        props = dict(p.split("=", 1) for p in args.jdbc_property)
+        claim = sync.JdbcTarget(spark, args.jdbc_url, args.claim_table, props)
+        denial = sync.JdbcTarget(spark, args.jdbc_url, args.denial_table, props)
+    else:
+        claim = sync.TableTarget(spark, args.claim_table)
+        denial = sync.TableTarget(spark, args.denial_table)
+    log, ok = jobs.refresh_all(spark, args.tables, claim, denial, args.state)
     for row in log.collect():
         print(f"{row.Target}: rows={row.Rows} columns={row.Columns} outcome={row.Outcome}")
     return 0 if ok else 1
