@@ -150,11 +150,8 @@ class IncrementalLetters:
             return 0
         new = new.where(F.col("RequestID") <= F.lit(mark))
         run = 1 if last is None else int(last["run"]) + 1
-        if last is not None:
-            requested = claims.join(new.select("ClaimNumber").distinct(), "ClaimNumber",
-                                    "left_semi")
-            vehicles, coverage_lines = restrict_to_claims(requested, vehicles, coverage_lines)
-        rows = render(lookup(new, claims, vehicles, coverage_lines), templates)
+        rows = render(lookup(new, claims, vehicles, coverage_lines,
+                             restrict_coverage=last is not None), templates)
         return self.runs.write_run(rows, mark, run)
 
     def current(self) -> DataFrame:

@@ -19,7 +19,8 @@ from letterflow.operators import template as tpl
 from letterflow.operators.commits import CommitLog
 from letterflow.operators.joins import left_join_spread_nulls
 from letterflow.plans.datasets import (AMOUNTS, attach_coverage, claim_vehicle_rows,
-                                       coverage_groups, with_denial_wording)
+                                       coverage_groups, restrict_to_claims,
+                                       with_denial_wording)
 
 ACKNOWLEDGMENT, DENIAL = "acknowledgment", "denial"
 LETTER_TYPES = (ACKNOWLEDGMENT, DENIAL)
@@ -56,12 +57,22 @@ def request_status(requests: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def lookup(requests: DataFrame, claims: DataFrame, vehicles: DataFrame,
-           coverage_lines: DataFrame, reason: str = DEFAULT_DENIAL_REASON) -> DataFrame:
+           coverage_lines: DataFrame, reason: str = DEFAULT_DENIAL_REASON,
+           restrict_coverage: bool = False) -> DataFrame:
     """For each request the letter rows of its claim and letter type.
 
     One row per request and matched claim-vehicle row, Status ``ok``; a request
     matching nothing gives one row with Status ``unknown_type`` or
-    ``unknown_claim`` and NULL letter columns."""
+    ``unknown_claim`` and NULL letter columns.
+
+    ``restrict_coverage=True`` first cuts vehicles and coverage lines down to the
+    requested claims, so only their policy vehicles are pivoted: worth it when
+    the requests touch a small part of the claims (a day's requests), not when
+    they cover much of it."""
+    if restrict_coverage:
+        numbers = requests.select("ClaimNumber").where(F.col("ClaimNumber").isNotNull())
+        requested = claims.join(numbers.distinct(), "ClaimNumber", "left_semi")
+        vehicles, coverage_lines = restrict_to_claims(requested, vehicles, coverage_lines)
     rc = _requests_to_claims(requests, claims)
     rows = claim_vehicle_rows(rc, vehicles)
     rows = attach_coverage(rows, coverage_groups(coverage_lines),

@@ -99,3 +99,14 @@ def test_failed_export_keeps_the_previous_one(spark, work_dir):
     with pytest.raises(Exception):
         export.write(failing, "second")
     assert [tuple(r) for r in export.current().collect()] == [tuple(r) for r in good.collect()]
+
+
+def test_restricted_lookup_gives_the_same_rows(spark):
+    from letterflow.sources.tables import Tables
+    from .conftest import ODD
+    from .helpers import assert_same_rows
+    t = Tables(spark, ODD)
+    full = letters.lookup(t.letter_requests, t.claims, t.vehicles, t.coverage_lines)
+    cut = letters.lookup(t.letter_requests, t.claims, t.vehicles, t.coverage_lines,
+                         restrict_coverage=True)
+    assert_same_rows(cut.collect(), full.collect())
