@@ -1,9 +1,12 @@
 """Claim clusters: hand-made graph and a union-find brute force."""
 
+import logging
+import random
 from collections import defaultdict
 
 import pytest
 
+from letterflow.operators.components import connected_components
 from letterflow.plans import reports
 from letterflow.sources.tables import CLAIMS, VEHICLES
 
@@ -54,3 +57,22 @@ def test_matches_union_find(spark, tables_dir):
         "SELECT DISTINCT v.ClaimID, v.VIN FROM vehicles v JOIN claims c ON v.ClaimID = c.ClaimID "
         "WHERE v.VIN IS NOT NULL AND v.VIN <> 'UNKNOWN'").fetchall()
     assert got == brute_force(edges)
+
+
+@pytest.mark.parametrize("order", ["descending", "shuffled"])
+def test_long_chains_take_few_rounds(spark, caplog, order):
+    n = 1000
+    chain = [1, *range(n, 1, -1)]
+    if order == "shuffled":
+        random.Random(3).shuffle(chain)
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "a long, b long")
+    with caplog.at_level(logging.INFO, logger="letterflow.components"):
+        got = connected_components(edges, "a", "b").collect()
+    assert sorted(map(tuple, got)) == [(i, 1) for i in range(1, n + 1)]
+    assert len(caplog.records) <= 16
+
+
+def test_null_loop_and_no_edges(spark):
+    edges = spark.createDataFrame([(None, 1), (2, 2), (4, 3), (3, 4), (4, 3)], "a long, b long")
+    assert sorted(map(tuple, connected_components(edges, "a", "b").collect())) == [(2, 2), (3, 3), (4, 3)]
+    assert connected_components(edges.limit(0), "a", "b").collect() == []
