@@ -31,7 +31,7 @@ from letterflow.llm.word_hashes import slices, span_hashes
 
 #: Longer words are cut, so a lattice stays small whatever the text.
 WORD_BYTES = 48
-BUNDLE_BYTES = 1 << 25
+BUNDLE_BYTES = 1 << 24
 #: Costs are whole numbers, 4096 to the unit.
 COST_UNIT = 4096
 BYTE_COST = 20 * COST_UNIT
@@ -88,10 +88,11 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per slice: its bytes, where its words start, their hashes, and each row's first word."""
-    for _, _, data, offsets in slices(_prefixed(texts)):
-        starts = word_starts(data, offsets)
-        hashes = span_hashes(data, starts, np.append(starts[1:], len(data))[:len(starts)], fold_case=False)
-        yield data, starts, hashes, np.searchsorted(starts, offsets)
+    for row in range(0, len(texts), 256):
+        for _, _, data, offsets in slices(_prefixed(texts.slice(row, 256))):
+            starts = word_starts(data, offsets)
+            hashes = span_hashes(data, starts, np.append(starts[1:], len(data))[:len(starts)], fold_case=False)
+            yield data, starts, hashes, np.searchsorted(starts, offsets)
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, first_byte: int) -> DataFrame:
@@ -170,8 +171,9 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
                         pa.array([bundle] * len(new), pa.int64()),
                         pa.array([whole[starts[i]:ends[i]].decode() for i in new], pa.string())], names=["__bundle", "word"])
 
-    words = dealt.select("__bundle", text).mapInArrow(distinct, "__bundle long, word string")
-    coded = encode_words(words.select("word").distinct(), pieces, first_byte)
+    # Whole rows on purpose: both uses of each shuffle then have the same plan, and it runs once.
+    words = dealt.mapInArrow(distinct, "__bundle long, word string").repartition("word")
+    coded = encode_words(words.groupBy("word").agg(F.min("__bundle")), pieces, first_byte)
     schema = T.StructType([*docs.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
     return dealt.groupBy("__bundle").cogroup(words.join(coded, "word").groupBy("__bundle")).applyInArrow(
         lambda texts, found: _look_up(texts, found, text), schema)
