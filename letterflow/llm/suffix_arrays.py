@@ -102,6 +102,8 @@ class Queries:
         if not len(self.of):
             return
         query, place = self.search(sequence)
+        if not len(query):
+            return
         item, line = self.of[query], place - self.at[query]
         order = np.lexsort((place, line, item))
         item, line, place, query = item[order], line[order], place[order], query[order]
