@@ -98,13 +98,13 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "warc")
     warc.write(_table(spark, tables_dir, "pages"), path)
     page_id = F.regexp_extract(F.col("metadata.body").cast("string"), r"pageId: (-?\d+)", 1)
-    found = warc.captures(warc.read(spark, path, bodies=False)).withColumn(
-        "page_id", page_id.try_cast("long"))
-    kept = found.where("type = 'response'").select(F.col("record_id").alias("refers_to"),
-                                                   F.col("page_id").alias("original"))
-    return found.join(kept, "refers_to", "left").select(
+    records = warc.read(spark, path, bodies=False).checkpoint()
+    found = warc.captures(records).withColumn("page_id", page_id.try_cast("long"))
+    # Responses look themselves up, so that they don't all meet under a null key.
+    kept = found.where("type = 'response'").select(F.col("record_id").alias("kept"), F.col("page_id").alias("original"))
+    return found.join(kept, F.coalesce("refers_to", "record_id") == F.col("kept"), "left").select(
         "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
-        F.col("original").alias("refers_to"))
+        F.when(F.col("type") == "revisit", F.col("original")).alias("refers_to"))
 
 
 def chat_masks_read_back(conversations: DataFrame) -> DataFrame:
