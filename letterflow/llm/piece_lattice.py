@@ -32,6 +32,8 @@ from letterflow.llm.word_hashes import slices, span_hashes
 #: Longer words are cut, so a lattice stays small whatever the text.
 WORD_BYTES = 48
 BUNDLE_BYTES = 1 << 24
+#: Tasks for each bundle's share of the distinct words; a word has some twenty edges.
+LATTICE_PARTS = 8
 #: Costs are whole numbers, 4096 to the unit.
 COST_UNIT = 4096
 BYTE_COST = 20 * COST_UNIT
@@ -172,7 +174,8 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
                         pa.array([whole[starts[i]:ends[i]].decode() for i in new], pa.string())], names=["__bundle", "word"])
 
     # Whole rows on purpose: both uses of each shuffle then have the same plan, and it runs once.
-    words = dealt.mapInArrow(distinct, "__bundle long, word string").repartition("word")
+    words = dealt.mapInArrow(distinct, "__bundle long, word string").repartition(
+        LATTICE_PARTS * bundles, "word")
     coded = encode_words(words.groupBy("word").agg(F.min("__bundle")), pieces, first_byte)
     schema = T.StructType([*docs.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
     return dealt.groupBy("__bundle").cogroup(words.join(coded, "word").groupBy("__bundle")).applyInArrow(
