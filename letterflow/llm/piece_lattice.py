@@ -31,7 +31,7 @@ from letterflow.llm.word_hashes import slices, span_hashes
 
 #: Longer words are cut, so a lattice stays small whatever the text.
 WORD_BYTES = 48
-BUNDLE_BYTES = 1 << 24
+BUNDLE_BYTES = 1 << 23
 #: Tasks for each bundle's share of the distinct words; a word has some twenty edges.
 LATTICE_PARTS = 8
 #: Costs are whole numbers, 4096 to the unit.
