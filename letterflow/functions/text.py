@@ -55,6 +55,6 @@ def lenient_key(c: ColumnOrName) -> Column:
 
 
 def blank(c: ColumnOrName) -> Column:
-    """True when the value is NULL or consists only of white space."""
+    """True when the value is NULL or consists only of white space, in any script."""
     v = _col(c)
-    return v.isNull() | v.rlike(r"^\s*\z")
+    return v.isNull() | v.rlike(r"(?U)^\s*\z")

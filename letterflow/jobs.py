@@ -184,7 +184,8 @@ def _validated(spark: SparkSession, validated: DataFrame, purpose: str,
                columns: list[str]) -> DataFrame:
     out = new_work_dir(spark, purpose)
     write_split(validated, out)
-    return spark.read.parquet(out).select(*columns)
+    # The known schema also reads the folder of an empty extract.
+    return spark.read.schema(validated.schema).parquet(out).select(*columns)
 
 
 def claims_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

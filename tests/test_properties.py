@@ -3,15 +3,14 @@ with NULLs, case and space variants, repeats and unknown codes)."""
 
 import datetime as d
 
-import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from letterflow.plans import datasets
-from letterflow.plans.sql import reference_sql
 from letterflow.sources.tables import CLAIMS, COVERAGE_LINES, VEHICLES
 
-from .helpers import assert_same_rows, duck_frames
+from .expected import denials
+from .helpers import assert_same_rows
 
 POLICIES = st.sampled_from(["P1", "P2", "p1", "P1 ", None])
 VINS = st.sampled_from(["V1", "V2", "v1", "V1 ", None])
@@ -47,13 +46,6 @@ def test_denial_invariants(spark, c_rows, v_rows, l_rows):
                                        ldf.repartition(2)).collect()
     assert_same_rows(shuffled, out)
 
-    con = duck_frames({
-        "claims": pd.DataFrame(claims, columns=CLAIMS.fieldNames()),
-        "vehicles": pd.DataFrame(v_rows, columns=VEHICLES.fieldNames()).astype(
-            {"ClaimID": "Int64", "Year": "Int32"}),
-        "coverage_lines": pd.DataFrame(l_rows, columns=COVERAGE_LINES.fieldNames()).astype(
-            {"Limit1": "Int64", "Limit2": "Int64", "Limit3": "Int64", "Deductible": "Int64"}),
-    })
-    assert_same_rows(out, con.execute(reference_sql("denial_dataset")).fetchall())
+    assert_same_rows(out, denials(claims, v_rows, l_rows))
     lenient = datasets.denial_dataset(cdf, vdf, ldf, lenient=True).collect()
-    assert_same_rows(lenient, con.execute(reference_sql("denial_dataset_lenient")).fetchall())
+    assert_same_rows(lenient, denials(claims, v_rows, l_rows, lenient=True))

@@ -146,3 +146,19 @@ def test_any_limit_returns_distinct_unchanged_claims(spark):
     assert set(got) <= all_rows
     few = jobs.claim_extract_any_limit(spark, SMALL, n=5000).count()
     assert few == len(all_rows)
+
+
+def test_values_the_target_would_alter_are_rejected_and_the_next_run_succeeds(spark, work_dir):
+    db = f"t_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{work_dir}/wh'")
+    spark.sql(f"CREATE TABLE {db}.target (Number VARCHAR(6), Amount INT) USING parquet")
+    spark.sql(f"INSERT INTO {db}.target VALUES ('OLD-1', 1)")
+    target = sync.TableTarget(spark, f"{db}.target")
+    refresh = sync.GuardedRefresh(spark, target, f"{work_dir}/state")
+    rows = lambda number, amount: spark.createDataFrame([(number, amount)], "n string, a double")
+    for bad in (rows("CLM-2024-01", 1.0), rows("CLM-1", 1.9)):
+        with pytest.raises(sync.ExtractShapeError):
+            refresh.run(bad)
+        assert rows_of(target) == [("OLD-1", 1)]
+    refresh.run(rows("CLM-1", 2.0))
+    assert rows_of(target) == [("CLM-1", 2)]

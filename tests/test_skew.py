@@ -1,15 +1,14 @@
 """Hot keys: one claim, one policy vehicle and NULL keys holding a third of
-the rows give the same results as DuckDB, and the pivot pre-aggregates."""
+the rows give the same results as a plain calculation, and the pivot pre-aggregates."""
 
 import datetime as d
-
-import pandas as pd
+from collections import defaultdict
 
 from letterflow.plans import datasets, letters
 from letterflow.sources.tables import CLAIMS, COVERAGE_LINES, LETTER_REQUESTS, VEHICLES
-from letterflow.plans.sql import reference_sql
 
-from .helpers import assert_same_rows, duck_frames
+from .expected import denials, letter_rows
+from .helpers import assert_same_rows
 
 TS = d.datetime(2024, 1, 2)
 
@@ -32,18 +31,24 @@ def skewed(spark, n=1500):
               "coverage_lines": (lines, COVERAGE_LINES),
               "letter_requests": (requests, LETTER_REQUESTS)}
     dfs = {k: spark.createDataFrame(rows, schema) for k, (rows, schema) in frames.items()}
-    pdfs = {k: pd.DataFrame(rows, columns=schema.fieldNames()) for k, (rows, schema) in frames.items()}
-    return dfs, duck_frames(pdfs)
+    return dfs, {k: rows for k, (rows, _) in frames.items()}
 
 
 def test_hot_keys_give_exact_results(spark):
-    dfs, con = skewed(spark)
+    dfs, rows = skewed(spark)
+    tables = rows["claims"], rows["vehicles"], rows["coverage_lines"]
     assert_same_rows(datasets.denial_dataset(dfs["claims"], dfs["vehicles"],
-                                             dfs["coverage_lines"]).collect(),
-                     con.execute(reference_sql("denial_dataset")).fetchall())
-    assert_same_rows(letters.lookup(dfs["letter_requests"], dfs["claims"], dfs["vehicles"],
-                                    dfs["coverage_lines"]).collect(),
-                     con.execute(reference_sql("letter_request_lookup")).fetchall())
+                                             dfs["coverage_lines"]).collect(), denials(*tables))
+    found = letters.lookup(dfs["letter_requests"], dfs["claims"], dfs["vehicles"], dfs["coverage_lines"])
+    by_claim = defaultdict(list)
+    for row in letter_rows(*tables):
+        by_claim[row[0]].append(row)
+    expected = [(i, "ok", r[4], r[6] if kind == "denial" else None, r[5][0] if kind != "denial" else None)
+                for i, number, kind, _ in rows["letter_requests"] for r in by_claim[number]]
+    expected += [(i, "unknown_claim", None, None, None) for i, number, _, _ in rows["letter_requests"]
+                 if not by_claim[number]]
+    assert_same_rows(found.select("RequestID", "Status", "Vehicle", "CoverageDescription", "BI_PerPerson").collect(),
+                     expected)
 
 
 def test_pivot_combines_before_its_single_shuffle(spark):
