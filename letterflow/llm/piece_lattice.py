@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding with a relational lattice.
 
-Texts are cut into words: a space begins a word, other white space stands alone, and so
-does punctuation after a letter.  No piece reaches over these places, so each distinct word
-is segmented once for the whole corpus.  All its substrings up to the longest piece are
+Texts are cut into words wherever two characters meet that stand side by side in no piece of
+the vocabulary.  No piece reaches over these places, so each distinct word is segmented once
+for the whole corpus.  All its substrings up to the longest piece are
 joined to the piece table; the hits are the edges of the word's lattice, and a fold over the
 edges (Viterbi) leaves the cheapest path.  Characters without a piece become byte pieces.
 
@@ -38,11 +38,6 @@ LATTICE_PARTS = 8
 COST_UNIT = 4096
 BYTE_COST = 20 * COST_UNIT
 
-_ALONE, _LETTER, _STOP = (np.zeros(256, dtype=bool) for _ in range(3))
-_ALONE[9:14] = True
-_LETTER[65:91] = _LETTER[97:123] = True
-_STOP[list(b".,;:!?")] = True
-
 
 def vocabulary(model: str) -> list[bytes]:
     """What every id of a model file decodes to; control pieces are empty."""
@@ -52,6 +47,16 @@ def vocabulary(model: str) -> list[bytes]:
             else pieces.id_to_piece(i).replace("\u2581", " ").encode() for i in range(len(pieces))]
 
 
+def neighbours(vocab: list[bytes]) -> np.ndarray:
+    """Which two bytes stand side by side in a piece, or may do so inside a character."""
+    out = np.zeros((256, 256), dtype=bool)
+    for piece in vocab:
+        data = np.frombuffer(piece, np.uint8)
+        out[data[:-1], data[1:]] = True
+    out[:, 0x80:0xC0] = True
+    return out
+
+
 def piece_table(spark: SparkSession, model: str) -> tuple[DataFrame, int]:
     """``(piece, id, cost)`` of a model's ordinary pieces, and the id of its first byte piece."""
     pieces = SentencePieceProcessor(model_file=model)
@@ -68,12 +73,11 @@ def _prefixed(texts: pa.Array) -> pa.Array:
     return pc.if_else(pc.equal(texts, ""), texts, spaced)
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where the words of a slice start."""
+def word_starts(data: np.ndarray, offsets: np.ndarray, together: np.ndarray) -> np.ndarray:
+    """Where the words of a slice start; ``together`` comes from :func:`neighbours`."""
     if not len(data):
         return np.zeros(0, np.int64)
-    begins = (data == 32) | _ALONE[data]
-    begins[1:] |= _ALONE[data[:-1]] | (_LETTER[data[:-1]] & _STOP[data[1:]])
+    begins = np.append(True, ~together[data[:-1], data[1:]])
     begins[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(begins)
     long = np.flatnonzero(np.diff(np.append(starts, len(data))) > WORD_BYTES)
@@ -88,11 +92,11 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(cuts))
 
 
-def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _words(texts: pa.Array, together: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per slice: its bytes, where its words start, their hashes, and each row's first word."""
     for row in range(0, len(texts), 256):
         for _, _, data, offsets in slices(_prefixed(texts.slice(row, 256))):
-            starts = word_starts(data, offsets)
+            starts = word_starts(data, offsets, together)
             hashes = span_hashes(data, starts, np.append(starts[1:], len(data))[:len(starts)], fold_case=False)
             yield data, starts, hashes, np.searchsorted(starts, offsets)
 
@@ -100,14 +104,15 @@ def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
 def encode_words(words: DataFrame, pieces: DataFrame, first_byte: int) -> DataFrame:
     """``(word, ids)`` of distinct words; ``pieces`` is a vocabulary, small at any input size.
 
-    An edge is one long: its end, its start, its cost and its id + 1, or 0 for byte pieces.
-    Sorted edges thus come by rising end, and a fold can settle one place after the other."""
+    An edge is one long: its end, cost, start and id + 1, or 0 for byte pieces.  Sorted edges
+    thus come by rising end, and a fold can settle one place after the other.  What it keeps
+    of a place has the same form, with the cost of the whole way there."""
     longest = pieces.agg(F.max(F.length("piece"))).first()[0] or 1
-    n, part = F.length("word"), lambda x, shift, bits: F.shiftright(x, shift).bitwiseAND(F.lit((1 << bits) - 1))
-    start_of, end_of = lambda e: part(e, 48, 8).cast("int"), lambda e: part(e, 56, 7).cast("int")
-    cost_of, id_of = lambda e: part(e, 24, 24), lambda e: part(e, 0, 24)
-    edge = (F.col("end") * F.lit(1 << 56) + F.col("start") * F.lit(1 << 48) + F.coalesce(F.col("id") + 1, F.lit(0))
-            + F.coalesce("cost", F.octet_length("piece") * BYTE_COST) * F.lit(1 << 24))
+    n, bits = F.length("word"), lambda e, shift, size: F.shiftright(e, shift).bitwiseAND(F.lit((1 << size) - 1))
+    end_of, start_of = lambda e: F.shiftright(e, 56).cast("int"), lambda e: bits(e, 20, 6).cast("int")
+    id_of, cost_of = lambda e: e.bitwiseAND(F.lit((1 << 20) - 1)), lambda e: e.bitwiseAND(F.lit((1 << 56) - (1 << 26)))
+    edge = (F.col("end") * F.lit(1 << 56) + F.coalesce("cost", F.octet_length("piece") * BYTE_COST) * F.lit(1 << 26)
+            + F.col("start") * F.lit(1 << 20) + F.coalesce(F.col("id") + 1, F.lit(0)))
     edges = (words.select("word", F.xxhash64("word").alias("code"), F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
              .select("*", F.explode(F.sequence(F.col("start") + 1, F.least(n, F.col("start") + longest))).alias("end"))
              .withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
@@ -115,18 +120,15 @@ def encode_words(words: DataFrame, pieces: DataFrame, first_byte: int) -> DataFr
 
     def step(at, e):
         """Either one more way to the current place, or the first one to the next."""
-        start, same = start_of(e), end_of(e) == at["end"]
-        cost = cost_of(e) + F.when(start == at["end"], at["best"]).otherwise(F.get(at["costs"], start))
-        better = ~same | (cost < at["best"])
-        return F.struct(
-            F.when(same, at["costs"]).otherwise(F.array_append(at["costs"], at["best"])).alias("costs"),
-            F.when(same, at["edges"]).otherwise(F.array_append(at["edges"], at["edge"])).alias("edges"),
-            end_of(e).alias("end"), F.when(better, cost).otherwise(at["best"]).alias("best"),
-            F.when(better, e).otherwise(at["edge"]).alias("edge"))
-
-    none, zero = F.array().cast("array<bigint>"), F.lit(0).cast("bigint")
-    begin = F.struct(none.alias("costs"), none.alias("edges"), F.lit(0).alias("end"), zero.alias("best"), zero.alias("edge"))
-    reached = F.aggregate("edges", begin, step, lambda at: F.array_append(at["edges"], at["edge"]))
+        here = end_of(at["best"])
+        before = F.when(start_of(e) == here, at["best"]).otherwise(F.get(at["settled"], start_of(e)))
+        way = cost_of(before) + e
+        return F.when(end_of(e) == here, F.struct(at["settled"].alias("settled"), F.least(at["best"], way).alias("best"))
+                      ).otherwise(F.struct(F.array_append(at["settled"], at["best"]).alias("settled"), way.alias("best")))
+
+    none = F.array().cast("array<bigint>")
+    reached = F.aggregate("edges", F.struct(none.alias("settled"), F.lit(0).cast("bigint").alias("best")), step,
+                          lambda at: F.array_append(at["settled"], at["best"]))
     path = F.aggregate(
         F.reverse(F.slice(reached, F.lit(2), n)), F.struct(n.alias("at"), none.alias("path")),
         lambda back, e: F.when(end_of(e) == back["at"], F.struct(
@@ -148,6 +150,7 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
 
     ``model`` is a file that the driver can read.  An existing column ``ids`` is replaced."""
     pieces, first_byte = piece_table(docs.sparkSession, model)
+    together = neighbours(vocabulary(model))
     docs = docs.drop("ids")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     bundles = size // BUNDLE_BYTES + 1
@@ -159,7 +162,7 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
         seen: dict[int, set[int]] = {}
         for batch in batches:
             row_bundles, row = batch["__bundle"].to_numpy(), 0
-            for data, starts, hashes, at in _words(batch[text]):
+            for data, starts, hashes, at in _words(batch[text], together):
                 owners = np.repeat(row_bundles[row:row + len(at) - 1], np.diff(at))
                 row += len(at) - 1
                 ends, whole = np.append(starts[1:], len(data)), data.tobytes()
@@ -179,10 +182,10 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     coded = encode_words(words.groupBy("word").agg(F.min("__bundle")), pieces, first_byte)
     schema = T.StructType([*docs.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
     return dealt.groupBy("__bundle").cogroup(words.join(coded, "word").groupBy("__bundle")).applyInArrow(
-        lambda texts, found: _look_up(texts, found, text), schema)
+        lambda texts, found: _look_up(texts, found, text, together), schema)
 
 
-def _look_up(docs: pa.Table, words: pa.Table, text: str) -> pa.Table:
+def _look_up(docs: pa.Table, words: pa.Table, text: str, together: np.ndarray) -> pa.Table:
     """Put the words' ids together for every text of a bundle."""
     keys = [span_hashes(data, offsets[:-1], offsets[1:], fold_case=False)
             for chunk in words["word"].chunks for _, _, data, offsets in slices(chunk)]
@@ -192,7 +195,7 @@ def _look_up(docs: pa.Table, words: pa.Table, text: str) -> pa.Table:
     begins, order = np.cumsum(sizes) - sizes, np.argsort(keys)
     out, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for chunk in docs[text].chunks:
-        for _, _, hashes, at in _words(chunk):
+        for _, _, hashes, at in _words(chunk, together):
             word = order[np.searchsorted(keys, hashes, sorter=order)] if len(hashes) else np.zeros(0, np.int64)
             total = np.concatenate(([0], np.cumsum(sizes[word])))
             out.append(values[np.arange(total[-1]) + np.repeat(begins[word] - total[:-1], sizes[word])])
