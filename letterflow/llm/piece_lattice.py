@@ -176,10 +176,11 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
                         pa.array([bundle] * len(new), pa.int64()),
                         pa.array([whole[starts[i]:ends[i]].decode() for i in new], pa.string())], names=["__bundle", "word"])
 
-    # Whole rows on purpose: both uses of each shuffle then have the same plan, and it runs once.
-    words = dealt.mapInArrow(distinct, "__bundle long, word string").repartition(
+    # Both uses of this shuffle read whole rows, so they have the same plan and it runs once; the
+    # condition on the bundle holds for every row and keeps its column in the second one.
+    words = dealt.mapInArrow(distinct, "__bundle long not null, word string not null").repartition(
         LATTICE_PARTS * bundles, "word")
-    coded = encode_words(words.groupBy("word").agg(F.min("__bundle")), pieces, first_byte)
+    coded = encode_words(words.groupBy("word").agg(F.min("__bundle").alias("least")).where("least >= 0"), pieces, first_byte)
     schema = T.StructType([*docs.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
     return dealt.groupBy("__bundle").cogroup(words.join(coded, "word").groupBy("__bundle")).applyInArrow(
         lambda texts, found: _look_up(texts, found, text, together), schema)
@@ -193,10 +194,11 @@ def _look_up(docs: pa.Table, words: pa.Table, text: str, together: np.ndarray) -
     lists = words["ids"].combine_chunks()
     values, sizes = pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64)
     begins, order = np.cumsum(sizes) - sizes, np.argsort(keys)
+    keys = keys[order]
     out, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for chunk in docs[text].chunks:
         for _, _, hashes, at in _words(chunk, together):
-            word = order[np.searchsorted(keys, hashes, sorter=order)] if len(hashes) else np.zeros(0, np.int64)
+            word = order[np.searchsorted(keys, hashes)] if len(hashes) else np.zeros(0, np.int64)
             total = np.concatenate(([0], np.cumsum(sizes[word])))
             out.append(values[np.arange(total[-1]) + np.repeat(begins[word] - total[:-1], sizes[word])])
             lengths.append(np.diff(total[at]))
@@ -208,13 +210,31 @@ def _look_up(docs: pa.Table, words: pa.Table, text: str, together: np.ndarray) -
 def decode(encoded: DataFrame, model: str, into: str = "decoded") -> DataFrame:
     """Add the text that ``ids`` stand for; no ids give an empty text."""
     vocab = vocabulary(model)
+    sizes = np.array([len(piece) for piece in vocab], dtype=np.int64)
+    begins, pieces = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(vocab), np.uint8)
+
+    def texts(lists: pa.Array) -> pa.Array:
+        """All bytes of a few texts, gathered at once; each lacks its first, the added space."""
+        ids = pc.list_flatten(lists).to_numpy()
+        cuts = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()))
+        ends = np.append(0, np.cumsum(sizes[ids]))
+        data = pieces[np.arange(ends[-1]) + np.repeat(begins[ids] - ends[:-1], sizes[ids])]
+        offsets = ends[cuts]
+        keep = np.ones(len(data), dtype=bool)
+        keep[offsets[:-1][np.diff(offsets) > 0]] = False
+        offsets = np.append(0, np.cumsum(np.maximum(np.diff(offsets) - 1, 0)))
+        found = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(lists), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[keep])])
+        try:
+            return found.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:  # ids that no text has, such as half a character
+            return pa.array([x.as_py().decode("utf-8", "replace") for x in found], pa.string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join(map(vocab.__getitem__, ids or ()))[1:].decode("utf-8", "replace")
-                     for ids in (x.as_py() for x in batch["ids"])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             names=[*batch.schema.names, into])
+            for row in range(0, batch.num_rows, 256):
+                part = batch.slice(row, 256)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts(part["ids"])], names=[*part.schema.names, into])
 
     encoded = encoded.drop(into)
     return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField(into, T.StringType())]))
