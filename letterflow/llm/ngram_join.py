@@ -8,7 +8,8 @@ their sets from above.  The join has these steps:
 2. Nodes meet in blocks, one for each of their 16 smallest shingle hashes.  Two sets with a
    similarity of 0.8 share none of these with a probability of 0.2^16, about as unlikely as a
    hash collision.  A shingle that very many texts quote makes a large block of unrelated
-   texts; a node leaves such blocks if most of its other hashes are rarer.
+   texts; a node leaves such blocks if ten or more of its hashes are rarer.  Its links then
+   rest on these alone, and one at the threshold is missed with a probability of up to 0.2^10.
 3. In every block a few central nodes are compared with the others.  This ties large groups
    of near copies together with one comparison per member.
 4. An R-tree over each block's points finds the pairs that are still in different classes

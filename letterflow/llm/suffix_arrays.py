@@ -1,10 +1,10 @@
 """Benchmark decontamination with suffix arrays of the training text.
 
 Each task cuts its documents into shards of a few megabytes and sorts the suffixes of a
-shard, word by word; suffixes that begin as no benchmark suffix does are left out.  The benchmark's suffixes are binary-searched in every shard, which
-finds all places where a run of its words stands verbatim, and neighbouring finds are
-joined into the longest matches.  Documents are neither shuffled nor collected; a lost
-task is simply run again.
+shard, word by word; suffixes that begin as no benchmark suffix does are left out.  The
+benchmark's suffixes are binary-searched in every shard, which finds all places where a run
+of its words stands verbatim, and neighbouring finds are joined into the longest matches.
+Documents are neither shuffled nor collected; a lost task is simply run again.
 
 Words are runs of letters, digits and non-ASCII characters with A-Z lower-cased.  A
 window is 13 consecutive words of an item; an item with fewer words is one window, and
