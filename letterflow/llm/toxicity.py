@@ -127,9 +127,11 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_ro
     if toxic in (0, n):
         return Model([], constant=toxic / max(n, 1))
     lexicon = learn_lexicon(rows)
+    # Trees and calibration see the rows in one fixed order, so that a second fit gives the same model.
     prepared = with_features(rows, lexicon).select(
-        F.col("toxic").cast("double"), "__features", (F.pmod(draw, F.lit(4)) == 0).alias("held"),
-        array_to_vector("__features").alias("__vector")).repartition(4).checkpoint()
+        "doc_id", F.col("toxic").cast("double"), "__features", (F.pmod(draw, F.lit(4)) == 0).alias("held"),
+        array_to_vector("__features").alias("__vector")).repartition(4, "doc_id").sortWithinPartitions(
+            "doc_id", "__features").checkpoint()
     trees = GBTClassifier(featuresCol="__vector", labelCol="toxic", predictionCol="__class", maxIter=15,
                           maxDepth=3, minInstancesPerNode=10, stepSize=0.3, seed=7)
     trees = trees.setRawPredictionCol("__margin").setProbabilityCol("__probability")
