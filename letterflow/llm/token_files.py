@@ -115,7 +115,8 @@ class WordEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _learn(self, hashes: list[int], words: list[str]) -> None:
-        plain = [self.direct and w.isalpha() and max(w) < "\u0250" for w in words]
+        # A capital I with a dot gets a combining mark in lower case, which stands apart from letters.
+        plain = [self.direct and w.isalpha() and max(w) < "\u0250" and w.lower().isalpha() for w in words]
         rest = iter(self._by_tokenizer([w for w, p in zip(words, plain) if not p]))
         found = [self._by_model(w) if p else next(rest) for w, p in zip(words, plain)]
         n = len(self.known)

@@ -11,7 +11,7 @@ from letterflow.llm import chat_masks, piece_lattice, token_files, warc
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizer files")
-TEXTS = [None, "", " ", "  two  spaces\n\n", "Straße, l'été; it's 12.5%!", "<|endoftext|> <|ENDOFTEXT|>", "漢字▁é́", "x" * 5000]
+TEXTS = [None, "", " ", "  two  spaces\n\n", "Straße, l'été; it's 12.5%!", "<|endoftext|> <|ENDOFTEXT|>", "漢字▁é́", "x" * 5000, "İstanbul"]
 
 
 def test_archive_round_trip(spark, work_dir):
