@@ -7,9 +7,8 @@ their sets from above.  The join has these steps:
 1. Equal sets are merged into one node; copies need no comparison.
 2. Nodes meet in blocks, one for each of their 16 smallest shingle hashes.  Two sets with a
    similarity of 0.8 share none of these with a probability of 0.2^16, about as unlikely as a
-   hash collision.  A shingle that very many texts quote makes a large block of unrelated
-   texts; a node leaves such blocks if ten or more of its hashes are rarer.  Its links then
-   rest on these alone, and one at the threshold is missed with a probability of up to 0.2^10.
+   hash collision.  A shingle that very many texts quote makes a large block of mostly
+   unrelated texts; nodes stay in it, as it may be all that two similar texts share.
 3. In every block a few central nodes are compared with the others.  This ties large groups
    of near copies together with one comparison per member.
 4. An R-tree over each block's points finds the pairs that are still in different classes
@@ -36,10 +35,10 @@ from letterflow.session import checkpoint_root
 
 GROUPS = 128
 KEYS = 16
-#: A block is large above this size, and left by nodes with so many keys in smaller ones.
-LARGE_BLOCK, SMALL_KEYS = 256, 10
 TILE = 2048
 LEAF = 32
+#: The highest group count that a point holds; it stands for any higher one too.
+MOST = 65535
 
 
 def sketches(docs: DataFrame, text: str, size: int) -> DataFrame:
@@ -53,7 +52,7 @@ def sketches(docs: DataFrame, text: str, size: int) -> DataFrame:
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 keys.append(found[:KEYS].view(np.int64))
                 counts = np.bincount((found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-                points.append(np.minimum(counts, 65535).astype("<u2").tobytes() if len(found) else None)
+                points.append(np.minimum(counts, MOST).astype("<u2").tobytes() if len(found) else None)
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                 pa.array(keys, pa.list_(pa.int64())), pa.array(points, pa.binary())],
@@ -67,14 +66,9 @@ def _blocks(nodes: DataFrame) -> DataFrame:
     """``(node, size, point, key, a, b)``: every node in all tiles of its blocks."""
     keyed = nodes.select("node", F.explode("keys").alias("key"))
     counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    member = keyed.join(counts, "key").groupBy("node").agg(F.collect_list(F.struct("key", "n")).alias("blocks"))
-    # Keys of one node alone were left out above; they count as rare too.
-    large = F.size(F.filter("blocks", lambda b: b["n"] > LARGE_BLOCK))
-    leaves = F.size("keys") - large >= SMALL_KEYS
     tiles = F.ceil(F.col("n") / TILE).cast("int")
     own = F.pmod(F.xxhash64("node", "key"), "tiles").cast("int")
-    return (nodes.join(member, "node").select(
-                "node", "size", "point", F.inline(F.filter("blocks", lambda b: ~leaves | (b["n"] <= LARGE_BLOCK))))
+    return (nodes.drop("keys").join(keyed.join(counts, "key"), "node")
             .withColumn("tiles", tiles).withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
             .select("node", "size", "point", "key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
@@ -134,6 +128,7 @@ def _pairs(blocks: DataFrame, search: Callable, similarity: int) -> DataFrame:
         rows = pa.Table.from_batches(rows)
         nodes, sizes, labels = (rows[c].to_numpy() for c in ("node", "size", "label"))
         points = np.frombuffer(b"".join(rows["point"].to_pylist()), "<u2").reshape(-1, GROUPS).astype(np.int32)
+        points[points == MOST] = np.iinfo(np.int32).max  # so that the summed minima still bound the overlap
         found = np.array(list(search(points, sizes, labels, similarity)), dtype=np.int64).reshape(-1, 2)
         ends = np.sort(nodes[found], axis=1)
         return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["x", "y"])

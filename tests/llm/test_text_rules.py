@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from letterflow.llm import ngram_join, quality_rules, suffix_arrays
@@ -70,7 +71,6 @@ def test_classes_match_all_pairs(docs):
 def test_large_group_of_edited_copies(spark, monkeypatch):
     """Blocks of many tiles, and members that only link through others."""
     monkeypatch.setattr(ngram_join, "TILE", 16)
-    monkeypatch.setattr(ngram_join, "LARGE_BLOCK", 8)
     pick, rows = random.Random(1), []
     base = [f"w{pick.randint(0, 999)}" for _ in range(120)]
     for i in range(70):
@@ -83,6 +83,22 @@ def test_large_group_of_edited_copies(spark, monkeypatch):
     assert got == near_duplicate_ids(rows)
 
 
+def test_nodes_stay_in_large_blocks(spark):
+    """A widely quoted shingle may be the only key that two similar texts share."""
+    rows = [(i, 100, [0, *range(100 * i + 1, 100 * i + 16)], b"") for i in range(300)]
+    nodes = spark.createDataFrame(rows, "node long, size long, keys array<long>, point binary")
+    assert sorted((r.node, r.key) for r in ngram_join._blocks(nodes).collect()) == [(i, 0) for i in range(300)]
+
+
+def test_giant_texts_may_link(spark):
+    """Group counts that a point can't hold must not rule a link out."""
+    point = np.full(ngram_join.GROUPS, ngram_join.MOST, "<u2").tobytes()
+    rows = [(i, 10_000_000 + i, bytearray(point), 7, 0, 0, i) for i in range(2)]
+    blocks = spark.createDataFrame(rows, "node long, size long, point binary, key long, a int, b int, label long")
+    for search in (ngram_join.central_pairs, ngram_join.tree_pairs):
+        assert [tuple(r) for r in ngram_join._pairs(blocks, search, 80).collect()] == [(0, 1)]
+
+
 def test_classes_without_ids_and_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (4, "a b"), (None, None)], "doc_id long, text string")
     assert sorted(map(str, ngram_join.classes(docs).collect())) == sorted([
