@@ -39,6 +39,8 @@ TILE = 2048
 LEAF = 32
 #: The highest group count that a point holds; it stands for any higher one too.
 MOST = 65535
+#: Up to so many ids are sent to all executors, which saves a shuffle of every text.
+SENT_IDS = 1_000_000
 
 
 def sketches(docs: DataFrame, text: str, size: int) -> DataFrame:
@@ -153,32 +155,53 @@ def _pairs(blocks: DataFrame, search: Callable, similarity: int) -> DataFrame:
     return blocks.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, "x long, y long").distinct()
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, text: str, size: int, similarity: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [x.tobytes() for x in shingle_sets(batch[text], size)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], names=["doc_id", "set"])
+def _similar(pairs: DataFrame, docs: DataFrame, sets: Callable, similarity: int) -> DataFrame:
+    """The pairs whose sets are similar enough; ``sets`` reads them from the column ``held``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for a, b in zip(batch["set_x"], batch["set_y"]):
-                a, b = (np.frombuffer(s.as_buffer(), np.uint64) for s in (a, b))
+            for a, b in zip(sets(batch["held_x"]), sets(batch["held_y"])):
                 both = np.concatenate((a, b))
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= similarity * (len(both) - shared))
             yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct()
-    found = docs.select(F.col("doc_id").cast("long"), text).join(wanted, "doc_id", "left_semi").mapInArrow(
-        sets, "doc_id long, set binary")
-    side = lambda name: found.select(F.col("doc_id").alias(name), F.col("set").alias(f"set_{name}"))
+    side = lambda name: docs.select(F.col("doc_id").alias(name), F.col("held").alias(f"held_{name}"))
     return pairs.join(side("x"), "x").join(side("y"), "y").mapInArrow(compare, "x long, y long")
 
 
+def _texts(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """``(doc_id, held)``: the texts of all documents in the pairs."""
+    wanted = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct()
+    if wanted.count() <= SENT_IDS:
+        wanted = F.broadcast(wanted)
+    return docs.select(F.col("doc_id").cast("long"), F.col(text).alias("held")).join(wanted, "doc_id", "left_semi")
+
+
+def _sifted(pairs: DataFrame, docs: DataFrame, text: str, size: int, similarity: int) -> DataFrame:
+    """The pairs that the first 16 bits of their hashes allow to link.
+
+    Equal hashes have equal beginnings, so this counts no overlap too low.  It leaves few pairs
+    whose texts have to be brought together."""
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(x >> np.uint64(48)).astype("<u2").tobytes() for x in shingle_sets(batch["held"], size)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], names=["doc_id", "held"])
+
+    found = _texts(pairs, docs, text).mapInArrow(begin, "doc_id long, held binary")
+    return _similar(pairs, found, lambda held: (np.frombuffer(x.as_buffer(), "<u2") for x in held), similarity)
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, text: str, size: int, similarity: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough.
+
+    The texts travel and not their sets, which are larger and can't be compressed."""
+    return _similar(pairs, _texts(pairs, docs, text), lambda held: shingle_sets(held, size), similarity)
+
+
 def classes(docs: DataFrame, text: str = "text", size: int = 5, similarity: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` of every row.
 
@@ -198,7 +221,8 @@ def classes(docs: DataFrame, text: str = "text", size: int = 5, similarity: int
     labels = connected_components(links, "x", "y").withColumnsRenamed({"component": "label"})
     labelled = blocks.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     second = _pairs(labelled, tree_pairs, similarity).join(first, ["x", "y"], "left_anti").checkpoint()
-    more = _verified(second, docs, text, size, similarity).checkpoint()
+    sifted = _sifted(second, docs, text, size, similarity).checkpoint()
+    more = _verified(sifted, docs, text, size, similarity).checkpoint()
     if not more.isEmpty():
         labels = connected_components(links.union(more), "x", "y").withColumnsRenamed({"component": "label"})
     named = nodes.select("digest", "node").join(labels, "node", "left").select(
