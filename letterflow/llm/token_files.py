@@ -19,18 +19,22 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from letterflow.llm.word_hashes import slices, span_hashes, word_spans
+from letterflow.llm.word_index import Ragged, WordIndex
 
 SEGMENT_IDS = 1 << 21
 BLOCK_BYTES = 512
 #: Words whose ids a worker remembers before it starts over.
 KNOWN_WORDS = 1 << 20
 
-_LETTER, _STOP = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
-_LETTER[65:91] = _LETTER[97:123] = True
-_STOP[list(b".,;:!?")] = True
+#: Kinds of ASCII characters that such tokenizers take apart: letters, digits and other visible ones.
+_KIND = np.zeros(256, dtype=np.int8)
+_KIND[33:127] = 3
+_KIND[65:91] = _KIND[97:123] = 1
+_KIND[48:58] = 2
+_LETTER = _KIND == 1
 
 SEGMENTS = ("part int, segment int, doc_ids array<bigint>, ids binary, id_bytes int, "
             "low_bits int, low binary, high binary, ranks binary")
@@ -85,73 +89,91 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+def _joined(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> str:
+    """ASCII words at these places, with a space between each two."""
+    sizes = stops - starts + 1
+    first = np.cumsum(sizes) - sizes
+    places = np.arange(sizes.sum()) + np.repeat(starts - first, sizes)
+    text = data[np.minimum(places, len(data) - 1)]
+    text[first[1:] - 1] = 32
+    return text[:-1].tobytes().decode("ascii")
+
+
 class WordEncoder:
     """Token ids of whole texts for a tokenizer that drops white space.
 
-    Such a tokenizer treats every run between white space alone, and a letter and the stop
-    or comma after it apart, so each distinct piece is encoded once and remembered by its
-    hash."""
+    Such a tokenizer treats every run between white space alone, and takes letters, digits
+    and punctuation apart, so each distinct piece is encoded once and remembered by its hash."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.letters = _byte_letters()
-        # Latin words only need lower case and the byte letters before the model, if the
-        # tokenizer prepares its texts in the usual way; these examples tell.
-        self.direct = all(self._by_model(w) == self._by_tokenizer([w])[0] for w in ("Word", "Éçà", "straße", "x"))
+        # The model alone, for words that only need lower case and the byte letters before it.
+        self.letters = _byte_letters() | {32: " "}
+        self.by_model = Tokenizer(self.tokenizer.model)
+        self.by_model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.last[[i for t, i in self.tokenizer.get_vocab().items() if suffix and t.endswith(suffix)]] = True
+        # These examples tell whether the tokenizer prepares its texts in the usual way.
+        words = ["Word", "Éçà", "straße", "x"]
+        self.direct = bool(suffix) and all(
+            np.array_equal(a, b) for a, b in zip(self._by_model(" ".join(words)), self._by_tokenizer(words)))
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids = np.zeros(1 << 16, dtype=f"<u{self.id_bytes}")
-        self.ends = np.zeros(1 << 12, dtype=np.int64)
-
-    def _by_model(self, word: str) -> list[int]:
-        return [t.id for t in self.model.tokenize(word.lower().encode().decode("latin-1").translate(self.letters))]
-
-    def _by_tokenizer(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        self.known, self.ids = WordIndex(), Ragged(f"<u{self.id_bytes}")
+
+    def _by_model(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words between single spaces, end to end, and how many each word has."""
+        if not text:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        text = text.lower().encode().decode("latin-1").translate(self.letters)
+        ids = np.array(self.by_model.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.int64)
+        return ids, np.diff(np.flatnonzero(self.last[ids]), prepend=-1)
+
+    def _by_tokenizer(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], dtype=np.int64), np.array([len(x) for x in found], np.int64)
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> None:
+        """Encode the words at these places and remember them by their hashes."""
+        other = np.concatenate(([0], np.cumsum(~_LETTER[data])))
+        ascii_letters = (other[starts] == other[stops]) & self.direct
+        rows = np.flatnonzero(~ascii_letters)
+        words = [data[a:b].tobytes().decode() for a, b in zip(starts[rows].tolist(), stops[rows].tolist())]
         # A capital I with a dot gets a combining mark in lower case, which stands apart from letters.
-        plain = [self.direct and w.isalpha() and max(w) < "\u0250" and w.lower().isalpha() for w in words]
-        rest = iter(self._by_tokenizer([w for w, p in zip(words, plain) if not p]))
-        found = [self._by_model(w) if p else next(rest) for w, p in zip(words, plain)]
-        n = len(self.known)
-        while n + len(found) >= len(self.ends):
-            self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
-        self.ends[n + 1:n + 1 + len(found)] = self.ends[n] + np.cumsum([len(x) for x in found])
-        begin, end = int(self.ends[n]), int(self.ends[n + len(found)])
-        while end > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        self.ids[begin:end] = np.fromiter((i for x in found for i in x), np.int64, end - begin)
-        self.known.update(zip(hashes, range(n, n + len(found))))
+        plain = np.array([self.direct and w.isalpha() and max(w) < "\u0250" and w.lower().isalpha() for w in words], bool)
+        parts = [self._by_model(_joined(data, starts[ascii_letters], stops[ascii_letters])),
+                 self._by_model(" ".join([w for w, p in zip(words, plain) if p])),
+                 self._by_tokenizer([w for w, p in zip(words, plain) if not p])]
+        self.known.add(hashes[np.concatenate((np.flatnonzero(ascii_letters), rows[plain], rows[~plain]))])
+        self.ids.extend(*map(np.concatenate, zip(*parts)))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text, in order; a null text has none."""
         for first, end, data, offsets in slices(texts):
             starts, stops = word_spans(data, offsets)
-            cuts = np.flatnonzero(_LETTER[data[:-1]] & _STOP[data[1:]]) + 1
-            cuts = cuts[~np.isin(cuts, offsets)]
-            starts, stops = np.sort(np.concatenate((starts, cuts))), np.sort(np.concatenate((stops, cuts)))
-            whole = data.tobytes()
-            lowered = whole.lower()
+            lowered = data.tobytes().lower()
             fold_case = self.direct and not any(s in lowered for s in self.special)
-            distinct, example, inverse = np.unique(
-                span_hashes(data, starts, stops, fold_case), return_index=True, return_inverse=True)
-            if len(self.known) > KNOWN_WORDS:
+            if fold_case:
+                kind = _KIND[data]
+                apart = (kind[:-1] != kind[1:]) & (kind[:-1] > 0) & (kind[1:] > 0)
+                apart &= (data[:-1] != ord("'")) | (kind[1:] != 1)  # 's and the like are one piece
+                apart[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
+                cuts = np.flatnonzero(apart) + 1
+                starts, stops = np.sort(np.concatenate((starts, cuts))), np.sort(np.concatenate((stops, cuts)))
+            hashes = span_hashes(data, starts, stops, fold_case)
+            if self.known.n > KNOWN_WORDS:
                 self._forget()
-            distinct = distinct.tolist()
-            new = [i for i, h in enumerate(distinct) if h not in self.known]
-            if new:
-                self._learn([distinct[i] for i in new],
-                            [whole[starts[j]:stops[j]].decode() for j in example[new].tolist()])
-            places = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[inverse]
-            begins, sizes = self.ends[places], self.ends[places + 1] - self.ends[places]
-            total = np.concatenate(([0], np.cumsum(sizes)))
-            ids = self.ids[np.arange(total[-1]) + np.repeat(begins - total[:-1], sizes)]
+            numbers = self.known.find(hashes)
+            new = np.flatnonzero(numbers < 0)
+            if len(new):
+                distinct, example = np.unique(hashes[new], return_index=True)
+                self._learn(distinct, data, starts[new[example]], stops[new[example]])
+                numbers[new] = self.known.find(hashes[new])
+            ids, total = self.ids.take(numbers)
             cuts = total[np.searchsorted(starts, offsets)]
             for i in range(end - first):
                 yield ids[cuts[i]:cuts[i + 1]]

@@ -36,13 +36,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_tables = [_powers(_BASE, SLICE_BYTES), _powers(_INVERSE, SLICE_BYTES)]
-
-
-def _power_tables(n: int) -> list[np.ndarray]:
-    if n > len(_tables[0]):
-        _tables[:] = _powers(_BASE, 2 * n), _powers(_INVERSE, 2 * n)
-    return _tables
+_FORWARD, _BACK = _powers(_BASE, SLICE_BYTES), _powers(_INVERSE, SLICE_BYTES)
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -91,17 +85,33 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPAC
     return starts, np.flatnonzero(ends_at)
 
 
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Running sums of at most ``SLICE_BYTES`` values, each times its power of the base."""
+    out = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _FORWARD[:len(values)], out=out[1:])
+    return out
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 fold_case: bool = True) -> np.ndarray:
-    """Hash of every span of bytes; with ``fold_case`` A-Z count as a-z."""
-    if len(starts) == 0:
-        return np.zeros(0, np.uint64)
-    values = (_FOLDED if fold_case else _MIX[:256])[data]
-    forward, back = _power_tables(len(data))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    values *= forward[:len(data)]
-    np.cumsum(values, out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    """Hash of every span of bytes, in rising order; with ``fold_case`` A-Z count as a-z.
+
+    Long data are hashed a slice at a time, with the same result."""
+    table, out, first = _FOLDED if fold_case else _MIX[:256], np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        begin = int(starts[first])
+        last = int(np.searchsorted(ends, begin + SLICE_BYTES, side="right"))
+        if last > first:
+            sums = _sums(table[data[begin:int(ends[last - 1])]])
+            own = starts[first:last] - begin
+            out[first:last] = (sums[ends[first:last] - begin] - sums[own]) * _BACK[own]
+        else:  # one span longer than a slice
+            last = first + 1
+            for part in range(begin, int(ends[first]), SLICE_BYTES):
+                power = np.uint64(pow(_BASE, part - begin, 1 << 64))
+                out[first:last] += _sums(table[data[part:min(part + SLICE_BYTES, int(ends[first]))]])[-1:] * power
+        first = last
+    return scramble(out + (ends - starts).astype(np.uint64))
 
 
 def words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE,
