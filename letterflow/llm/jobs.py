@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letterflow.llm import (chat_masks, hilbert_shards, ngram_join, piece_lattice, quality_rules, suffix_arrays,
-                            token_files, toxicity, url_rules, warc)
+                            token_files, toxicity, url_rules, vector_packing, warc)
 from letterflow.session import checkpoint_root, new_work_dir
 from letterflow.sources.tables import table_path
 
@@ -132,3 +132,10 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near duplicates of every document."""
     return ngram_join.classes(_table(spark, tables_dir, "documents"))
+
+
+def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in sequences of 4,096 tokens."""
+    sequences = vector_packing.pack(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
+    return vector_packing.pieces(sequences).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "size")

@@ -182,7 +182,7 @@ class WordEncoder:
 _encoders: dict[str, WordEncoder] = {}
 
 
-def _encoder(path: str) -> WordEncoder:
+def encoder_of(path: str) -> WordEncoder:
     """One encoder for all tasks of a worker process."""
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
@@ -209,7 +209,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
                                           names=list(columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = encoder_of(tokenizer), TaskContext.get().partitionId()
         end = np.array([end_id], dtype=f"<u{encoder.id_bytes}")
         doc_ids, ids, size, segment = [], [], 0, 0
         for batch in batches:
