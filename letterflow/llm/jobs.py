@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letterflow.llm import (chat_masks, hilbert_shards, ngram_join, piece_lattice, quality_rules, suffix_arrays,
-                            token_files, toxicity, url_rules, vector_packing, warc)
+from letterflow.llm import (chat_masks, hilbert_shards, ngram_join, piece_lattice, pivot_clusters, quality_rules,
+                            suffix_arrays, token_files, toxicity, url_rules, vector_packing, warc)
 from letterflow.session import checkpoint_root, new_work_dir
 from letterflow.sources.tables import table_path
 
@@ -139,3 +139,17 @@ def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     sequences = vector_packing.pack(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
     return vector_packing.pieces(sequences).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "size")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding, with the spread of the clusters."""
+    found = pivot_clusters.fit(_table(spark, tables_dir, "embeddings"), new_work_dir(spark, "clusters"))
+    path = new_work_dir(spark, "cluster-distances")
+    found.vectors.write.parquet(path)
+    vectors = spark.read.schema(found.vectors.schema).parquet(path)
+    spread = {r.cluster: r.spread for r in vectors.groupBy("cluster").agg(F.sum("distance").alias("spread")).collect()}
+    clusters = spark.createDataFrame(  # one row per cluster
+        [(i, spread.get(i, 0), sum(spread.values()), pivot_clusters.digest(c)) for i, c in enumerate(found.centroids)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return vectors.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
