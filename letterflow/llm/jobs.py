@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letterflow.llm import (chat_masks, hilbert_shards, ngram_join, piece_lattice, pivot_clusters, quality_rules,
-                            suffix_arrays, token_files, toxicity, url_rules, vector_packing, warc)
+                            suffix_arrays, token_files, token_links, toxicity, url_rules, vector_packing, warc)
 from letterflow.session import checkpoint_root, new_work_dir
 from letterflow.sources.tables import table_path
 
@@ -153,3 +153,9 @@ def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return vectors.join(F.broadcast(clusters), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document."""
+    return token_links.statistics(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                  _tokenizer("piece_bpe_32k.model"), new_work_dir(spark, "token-links"))

@@ -82,7 +82,7 @@ class Boundaries:
         return ((place - i) << self.low_bits) + int(self._low(i, 1)[0])
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The visible character that byte-level tokenizers write for each byte."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -110,7 +110,7 @@ class WordEncoder:
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         # The model alone, for words that only need lower case and the byte letters before it.
-        self.letters = _byte_letters() | {32: " "}
+        self.letters = byte_letters() | {32: " "}
         self.by_model = Tokenizer(self.tokenizer.model)
         self.by_model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         suffix = self.tokenizer.model.end_of_word_suffix
