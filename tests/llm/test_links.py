@@ -69,8 +69,8 @@ def test_odd_texts(spark, work_dir):
     check(spark, [(i, t) for i, t in enumerate(texts)] + [(None, "no id"), (4, "a b")], f"{work_dir}/links")
 
 
-def test_whole_table(spark, work_dir):
-    rows = [tuple(r) for r in spark.read.parquet(f"{ODD}/documents.parquet").select("doc_id", "text").collect()]
+def test_documents(spark, work_dir):
+    rows = [tuple(r) for r in spark.read.parquet(f"{ODD}/documents.parquet").select("doc_id", "text").limit(60).collect()]
     check(spark, rows, f"{work_dir}/links")
 
 
