@@ -30,7 +30,7 @@ from letterflow.llm.word_hashes import scramble, slices, span_hashes
 from letterflow.llm.word_index import Ragged, WordIndex
 
 #: Words that a worker remembers before it starts over, and links per stored block of documents.
-KNOWN_WORDS, BLOCK_LINKS = 1 << 20, 1 << 21
+KNOWN_WORDS, BLOCK_LINKS = 1 << 18, 1 << 20
 
 #: Bytes after a space that can't belong to another white-space character.
 _STARTS_WORD = np.zeros(256, dtype=bool)
