@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from letterflow.functions.wording import DEFAULT_DENIAL_REASON
 from letterflow.operators.rules import write_split
-from letterflow.plans import datasets, letters, reports, sync, validation
+from letterflow.plans import datasets, letters, loss_coverage, reports, sync, validation
 from letterflow.session import new_work_dir
 from letterflow.sources.tables import Tables, read_table
 
@@ -90,6 +90,12 @@ def denial_wording_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return datasets.denial_wording_counts(t.claims, t.vehicles, t.coverage_lines)
 
 
+def coverage_at_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim-vehicle rows with the coverage in force on the loss date."""
+    t = Tables(spark, tables_dir)
+    return loss_coverage.coverage_at_loss(t.claims, t.vehicles, t.coverage_terms)
+
+
 # --- reports -------------------------------------------------------------
 
 def claims_without_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,6 +255,13 @@ def letter_export(spark: SparkSession, tables_dir: str, export_root: str | None
     return export.current()
 
 
+def letter_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Letters that state coverage not in force on the loss date, with the corrected text."""
+    t = Tables(spark, tables_dir)
+    return loss_coverage.letter_corrections(t.letter_requests, t.claims, t.vehicles, t.coverage_lines,
+                                            t.coverage_terms, t.letter_templates)
+
+
 def latest_letter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest request per claim number and letter type."""
     return letters.latest_requests(Tables(spark, tables_dir).letter_requests)

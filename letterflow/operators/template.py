@@ -14,7 +14,7 @@ rows; the per-row work is one ``transform`` + ``array_join``, all JVM-side.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,8 +37,9 @@ def placeholders(template: Column) -> Column:
     return F.regexp_extract_all(template, F.lit(PLACEHOLDER), 1)
 
 
-def fill(tokens: Column, names: Sequence[str]) -> Column:
-    """Fill tokenised templates from the row's columns ``names``.
+def fill(tokens: Column, names: Sequence[str], values: Mapping[str, Column] | None = None) -> Column:
+    """Fill tokenised templates from the row's columns ``names``, or from
+    ``values`` where that has an expression for a name.
 
     Placeholders naming no column in ``names`` stay as written.  NULL tokens
     (no template) give NULL."""
@@ -46,7 +47,7 @@ def fill(tokens: Column, names: Sequence[str]) -> Column:
         expr = None
         for name in names:
             cond = tok == F.lit("{" + name + "}")
-            value = F.coalesce(as_text(F.col(name)), F.lit(""))
+            value = F.coalesce(as_text((values or {}).get(name, F.col(name))), F.lit(""))
             expr = F.when(cond, value) if expr is None else expr.when(cond, value)
         return tok if expr is None else expr.otherwise(tok)
 

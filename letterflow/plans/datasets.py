@@ -44,7 +44,9 @@ DENIAL_COLUMNS = ["ClaimNumber", "PolicyNumber", "InsuredName", "LossDate", "Veh
                   "CoverageDescription", "DenialReason"]
 
 # Internal join-key and marker columns.
-_PK, _VK = "__policy_key", "__vin_key"
+_PK, _VK, _CK = "__policy_key", "__vin_key", "__claim_key"
+# Stands for a missing ClaimID in joins; no vehicle has it.
+NO_CLAIM = -(1 << 63)
 MATCHED = "__coverage_matched"
 VEHICLE_ROW = "__vehicle_row"
 
@@ -109,19 +111,16 @@ def claim_vehicle_rows(claims: DataFrame, vehicles: DataFrame) -> DataFrame:
     left join: a claim holding a large share of all vehicle rows is then a
     skewed key of an inner join, which AQE splits, and the claims without
     vehicles are found against the vehicles' distinct ClaimIDs.  Both branches
-    shuffle the same rows, so Spark shuffles them once.  Rows without a ClaimID
-    (requests that matched no claim) bypass the joins instead of meeting in
-    one partition."""
-    v = vehicles.select("ClaimID", "VIN", vehicle_label().alias("Vehicle"))
-    known = vehicles.select("ClaimID").distinct()
-    keyed = claims.where(F.col("ClaimID").isNotNull())
-    with_vehicle = keyed.join(v, "ClaimID", "inner").withColumn(VEHICLE_ROW, F.lit(True))
-    without = keyed.join(known, "ClaimID", "left_anti") \
-        .unionByName(claims.where(F.col("ClaimID").isNull()))
-    without = (without.withColumn("VIN", F.lit(None).cast("string"))
+    join on a key that is never NULL, so they read the same rows and Spark
+    shuffles the claims once; a claim without a ClaimID has no vehicles."""
+    v = vehicles.select(F.nullif("ClaimID", F.lit(NO_CLAIM)).alias(_CK), "VIN", vehicle_label().alias("Vehicle"))
+    keyed = claims.withColumn(_CK, F.coalesce("ClaimID", F.lit(NO_CLAIM)))
+    with_vehicle = keyed.join(v, _CK, "inner").withColumn(VEHICLE_ROW, F.lit(True))
+    without = (keyed.join(v.select(_CK).distinct(), _CK, "left_anti")
+               .withColumn("VIN", F.lit(None).cast("string"))
                .withColumn("Vehicle", vehicle_label(F.lit(None), F.lit(None), F.lit(None)))
                .withColumn(VEHICLE_ROW, F.lit(False)))
-    return with_vehicle.unionByName(without)
+    return with_vehicle.unionByName(without).drop(_CK)
 
 
 def attach_coverage(rows: DataFrame, groups: DataFrame, lenient: bool = False,

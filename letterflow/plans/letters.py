@@ -5,12 +5,12 @@ claim number, the claim to its vehicles, and each claim vehicle to its
 coverage group.  Only requested claims flow through the joins, and the
 acknowledgment and denial columns come from the same rows, so one pass serves
 both letter types.  Requests that cannot match (unknown letter type, NULL claim
-number) are spread over all partitions instead of meeting in one.
+number) skip the joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
@@ -50,6 +50,22 @@ def _requests_to_claims(requests: DataFrame, claims: DataFrame) -> DataFrame:
                                   unmatchable=~_known_type())
 
 
+def requested_rows(requests: DataFrame, claims: DataFrame,
+                   vehicles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Claim-vehicle rows of every request that has a claim, and the other requests.
+
+    Requests meet the claims' columns in one join; the ones left over are found
+    against the claim numbers alone.  Both carry ``Status``."""
+    req = requests.select("RequestID", "ClaimNumber", "LetterType")
+    matchable = _known_type() & F.col("ClaimNumber").isNotNull()
+    found = req.where(matchable).join(
+        claims.select("ClaimID", "ClaimNumber", "PolicyNumber", "InsuredName", "LossDate"), "ClaimNumber")
+    unknown = req.where(matchable).join(claims.select("ClaimNumber"), "ClaimNumber", "left_anti")
+    status = F.when(_known_type(), "unknown_claim").otherwise("unknown_type")
+    return (claim_vehicle_rows(found, vehicles).withColumn("Status", F.lit("ok")),
+            req.where(~matchable).unionByName(unknown).withColumn("Status", status))
+
+
 def request_status(requests: DataFrame, claims: DataFrame) -> DataFrame:
     """Each request with its lookup status, without building letter rows."""
     return _requests_to_claims(requests, claims).select(
@@ -73,12 +89,10 @@ def lookup(requests: DataFrame, claims: DataFrame, vehicles: DataFrame,
         numbers = requests.select("ClaimNumber").where(F.col("ClaimNumber").isNotNull())
         requested = claims.join(numbers.distinct(), "ClaimNumber", "left_semi")
         vehicles, coverage_lines = restrict_to_claims(requested, vehicles, coverage_lines)
-    rc = _requests_to_claims(requests, claims)
-    rows = claim_vehicle_rows(rc, vehicles)
+    rows, others = requested_rows(requests, claims, vehicles)
     rows = attach_coverage(rows, coverage_groups(coverage_lines),
                            spread_by=["RequestID", "VIN", "Vehicle"])
-    rows = with_denial_wording(rows, reason).withColumn("Status", _status())
-    return _letter_columns(rows)
+    return _letter_columns(with_denial_wording(rows, reason).unionByName(others, allowMissingColumns=True))
 
 
 def status_counts(requests: DataFrame, claims: DataFrame) -> DataFrame:
@@ -147,7 +161,11 @@ class LetterExport:
         last = self.log.latest()
         if last is None:
             return self.spark.createDataFrame([], RENDER_SCHEMA)
-        return (self.spark.read.schema(RENDER_SCHEMA).format(self.fmt).load(last["folder"])
+        return self.read(last["folder"])
+
+    def read(self, folder: str) -> DataFrame:
+        """The letters of one export."""
+        return (self.spark.read.schema(RENDER_SCHEMA).format(self.fmt).load(folder)
                 .select(*RENDER_COLUMNS))
 
 
@@ -164,9 +182,9 @@ def letter_batch(spark: SparkSession, requests: DataFrame, claims: DataFrame,
     ``<out_root>/report-<run_id>`` and requests without letters, with their
     status, under ``<out_root>/rejects-<run_id>``.  Returns the report."""
     export = LetterExport(spark, f"{out_root}/letters")
-    export.write(render(lookup(requests, claims, vehicles, coverage_lines), templates),
-                 f"export-{run_id}")
-    produced = export.current().groupBy("RequestID") \
+    folder = export.write(render(lookup(requests, claims, vehicles, coverage_lines), templates),
+                          f"export-{run_id}")
+    produced = export.read(folder).groupBy("RequestID") \
         .agg(F.count("LetterText").alias("__letters"))
     report = request_status(requests, claims).join(produced, "RequestID", "left")
     n = F.coalesce(F.col("__letters"), F.lit(0)).cast("long")
@@ -201,18 +219,21 @@ def lookup_from_base(requests: DataFrame, base: DataFrame) -> DataFrame:
     return _letter_columns(rows.withColumn("Status", status))
 
 
-def _letter_columns(rows: DataFrame) -> DataFrame:
+def letter_columns(given: dict[str, Column] | None = None) -> dict[str, Column]:
+    """What a letter of the row's type and status prints for each lookup column, taken from the
+    column of that name or from ``given``."""
     ok = F.col("Status") == F.lit("ok")
-    is_ack = ok & (F.col("LetterType") == F.lit(ACKNOWLEDGMENT))
-    is_denial = ok & (F.col("LetterType") == F.lit(DENIAL))
-    out = []
+    printed_in = {**dict.fromkeys(AMOUNTS, ACKNOWLEDGMENT), "CoverageDescription": DENIAL, "DenialReason": DENIAL}
+    out = {}
     for name in LOOKUP_COLUMNS:
-        if name in ("RequestID", "ClaimNumber", "LetterType", "Status"):
-            out.append(F.col(name))
-        elif name in AMOUNTS:
-            out.append(F.when(is_ack, F.col(name)).alias(name))
-        elif name in ("CoverageDescription", "DenialReason"):
-            out.append(F.when(is_denial, F.col(name)).alias(name))
-        else:
-            out.append(F.when(ok, F.col(name)).alias(name))
-    return rows.select(*out)
+        value = (given or {}).get(name, F.col(name))
+        if name in printed_in:
+            value = F.when(ok & (F.col("LetterType") == F.lit(printed_in[name])), value)
+        elif name not in ("RequestID", "ClaimNumber", "LetterType", "Status"):
+            value = F.when(ok, value)
+        out[name] = value
+    return out
+
+
+def _letter_columns(rows: DataFrame) -> DataFrame:
+    return rows.select(*[value.alias(name) for name, value in letter_columns().items()])

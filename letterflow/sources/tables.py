@@ -38,6 +38,19 @@ COVERAGE_LINES = T.StructType([
     T.StructField("State", T.StringType()),
 ])
 
+COVERAGE_TERMS = T.StructType([
+    *COVERAGE_LINES.fields,
+    T.StructField("EffectiveDate", T.DateType()),
+    T.StructField("ExpiryDate", T.DateType()),
+])
+
+CLAIM_ADJUSTERS = T.StructType([
+    T.StructField("ClaimNumber", T.StringType()),
+    T.StructField("AdjusterName", T.StringType()),
+    T.StructField("AdjusterContact", T.StringType()),
+    T.StructField("AssignedAt", T.TimestampNTZType()),
+])
+
 LETTER_REQUESTS = T.StructType([
     T.StructField("RequestID", T.LongType()),
     T.StructField("ClaimNumber", T.StringType()),
@@ -54,6 +67,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "claims": CLAIMS,
     "vehicles": VEHICLES,
     "coverage_lines": COVERAGE_LINES,
+    "coverage_terms": COVERAGE_TERMS,
+    "claim_adjusters": CLAIM_ADJUSTERS,
     "letter_requests": LETTER_REQUESTS,
     "letter_templates": LETTER_TEMPLATES,
 }
