@@ -262,6 +262,13 @@ def letter_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             t.coverage_terms, t.letter_templates)
 
 
+def letter_delivery_manifest(spark: SparkSession, tables_dir: str, export_root: str | None = None) -> DataFrame:
+    """Export all letters, each request in one file, and return which requests each file holds."""
+    export = letters.LetterExport(spark, export_root or new_work_dir(spark, "letter-delivery"))
+    export.write(letter_render(spark, tables_dir), f"export-{uuid.uuid4().hex}", manifest=True)
+    return export.manifest().select("File", "RequestID", "ClaimNumber", "LetterType", "Rows")
+
+
 def latest_letter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest request per claim number and letter type."""
     return letters.latest_requests(Tables(spark, tables_dir).letter_requests)

@@ -38,7 +38,7 @@ class CommitLog:
         (order does not depend on the clocks of the machines that wrote)."""
         last = self.entries().agg(F.max("seq")).first()[0]
         record = {**fields, "seq": (last or 0) + 1,
-                  "committed_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)}
+                  "committed_at": _dt.datetime.now(_dt.timezone.utc)}
         df = self.spark.createDataFrame([record], self.schema).coalesce(1)
         df.write.mode("append").parquet(self.path)
 

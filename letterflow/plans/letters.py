@@ -32,6 +32,9 @@ RENDER_COLUMNS = ["RequestID", "ClaimNumber", "LetterType", "Vehicle", "LetterTe
 RENDER_SCHEMA = ("RequestID bigint, ClaimNumber string, LetterType string, "
                  "Vehicle string, LetterText string")
 
+MANIFEST_SCHEMA = ("File string, RequestID bigint, ClaimNumber string, LetterType string, "
+                   "Rows bigint, Letters bigint")
+
 
 def _known_type() -> F.Column:
     return F.coalesce(F.col("LetterType").isin(*LETTER_TYPES), F.lit(False))
@@ -147,15 +150,40 @@ class LetterExport:
         self.fmt = fmt
         self.log = CommitLog(spark, f"{self.root}/_commits", "folder string, rows bigint")
 
-    def write(self, rendered: DataFrame, folder_name: str) -> str:
-        folder = f"{self.root}/{folder_name}"
+    def write(self, rendered: DataFrame, folder_name: str, manifest: bool = False) -> str:
+        """Export to a new folder and make it current; returns the folder.
+
+        With ``manifest`` all rows of a request go into one file, and a table beside the files
+        says which requests each one holds.  Files and manifest become current together."""
+        folder, rows = f"{self.root}/{folder_name}", rendered.select(*RENDER_COLUMNS)
+        if manifest:
+            rows = rows.repartition("RequestID")
         obs = Observation("letter_export")
-        (rendered.select(*RENDER_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
-            .write.mode("errorifexists").partitionBy("LetterType")
+        (rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.mode("errorifexists").partitionBy("LetterType").option("maxRecordsPerFile", 0)
             .format(self.fmt).save(folder))
+        if manifest:
+            # Readers of the letters skip names that start with an underscore.
+            self._file_contents(folder).write.mode("errorifexists").parquet(f"{folder}/_manifest")
         self.log.append(folder=folder, rows=int(obs.get["rows"]))
         return folder
 
+    def _file_contents(self, folder: str) -> DataFrame:
+        file = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)$", 1)
+        letters = self.spark.read.schema(RENDER_SCHEMA).format(self.fmt).load(folder)
+        return letters.groupBy(file.alias("File"), "RequestID", "ClaimNumber", "LetterType").agg(
+            F.count(F.lit(1)).alias("Rows"), F.count("LetterText").alias("Letters"))
+
+    def manifest(self, folder: str | None = None) -> DataFrame:
+        """One row per file and request of an export written with a manifest, the current one by
+        default: the file's path within the export, its rows and those with a text."""
+        if folder is None:
+            last = self.log.latest()
+            if last is None:
+                return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+            folder = last["folder"]
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/_manifest")
+
     def current(self) -> DataFrame:
         """The letters of the latest committed export."""
         last = self.log.latest()

@@ -62,11 +62,9 @@ class UpdateSink:
             return self.spark.createDataFrame([], self.schema + ", __batch bigint")
         return self.spark.read.schema(self.schema + ", __batch bigint").parquet(*folders)
 
-    def latest(self, keys: list[str]) -> DataFrame:
-        """The last emitted row per key."""
-        last = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("__batch")))
-        return self.updates().withColumn("__n", last).where(F.col("__n") == 1) \
-            .drop("__n", "__batch")
+    def committed_folders(self) -> list[str]:
+        """The folders that readers open."""
+        return self._folders()[0]
 
     def compact(self, merge: Callable[[DataFrame], DataFrame]) -> int | None:
         """Merge everything committed so far into one snapshot folder.
