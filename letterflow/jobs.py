@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from letterflow.functions.wording import DEFAULT_DENIAL_REASON
 from letterflow.operators.rules import write_split
@@ -330,6 +331,20 @@ def denial_sync(spark: SparkSession, tables_dir: str, target: sync.Target,
     return sync.GuardedRefresh(spark, target, state_dir).run(sync.denial_extract(rows))
 
 
+def refresh_reject_report(spark: SparkSession, tables_dir: str, target: sync.Target, state_dir: str,
+                          definition: T.StructType) -> DataFrame:
+    """Refresh the claim-extract target with every claim, unless some value doesn't fit its
+    ``definition``; returns those values, for which the target was left as it was."""
+    refresh = sync.GuardedRefresh(spark, target, state_dir, definition.fields)
+    try:
+        refresh.run(sync.claim_extract(Tables(spark, tables_dir).claims))
+    except sync.ExtractShapeError as err:
+        if err.stage is None:
+            raise
+        return sync.rejected_values(spark, err.stage)
+    return spark.createDataFrame([], f"{definition[0].name} string, Field string, Problem string, Length int")
+
+
 REFRESH_LOG_SCHEMA = "Target string, Rows bigint, Columns int, Outcome string"
 
 
@@ -349,9 +364,10 @@ def refresh_all(spark: SparkSession, tables_dir: str, claim_target: sync.Target,
         except sync.EmptyExtractError as err:
             records.append((label, 0, err.columns, "empty_source"))
             ok = False
-        except Exception:
+        except Exception as err:
             log.exception("refresh %s failed", label)
-            records.append((label, None, None, "failed"))
+            staged = getattr(err, "staged", None)
+            records.append((label, staged and staged.rows, staged and staged.columns, "failed"))
             ok = False
     return spark.createDataFrame(records, REFRESH_LOG_SCHEMA), ok
 

@@ -35,7 +35,7 @@ def _layout(store: Store) -> tuple[str, CommitLog, int, list[str]]:
     if isinstance(store, GuardedRefresh):
         # The last stage is either waiting to be published or what the target holds.
         last = store.log.latest()
-        return store.state_dir, store.log, 1, [last["stage"]] if last else []
+        return store.state_dir, store.log, 1, [last["stage"]] if last and last["event"] != "discarded" else []
     if isinstance(store, UpdateSink):
         return store.root, store.log, 2, store.committed_folders()
     return store.runs.root, store.runs.log, 2, store.runs.committed_folders()

@@ -1,11 +1,18 @@
 """Guarded refresh and positional append against catalog tables."""
 
+import datetime as d
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from letterflow import jobs
 from letterflow.plans import sync
+from letterflow.sources.tables import Tables
+
+from .conftest import ODD, SMALL
+from .helpers import assert_same_rows
 
 TARGET_DDL = "ClaimNumber STRING, PolicyNumber STRING, LossDate DATE, InsuredName STRING"
 # Rows the target holds before each scenario; made up for the tests.
@@ -162,3 +169,39 @@ def test_values_the_target_would_alter_are_rejected_and_the_next_run_succeeds(sp
         assert rows_of(target) == [("OLD-1", 1)]
     refresh.run(rows("CLM-1", 2.0))
     assert rows_of(target) == [("CLM-1", 2)]
+
+
+LIMITS = T.StructType([
+    T.StructField("Number", T.VarcharType(20), nullable=False), T.StructField("PolicyNumber", T.VarcharType(20)),
+    T.StructField("LossDate", T.DateType(), nullable=False), T.StructField("InsuredName", T.VarcharType(100))])
+
+
+@pytest.mark.parametrize("tables_dir", [SMALL, ODD], ids=["sf0.001", "odd"])
+def test_report_lists_every_value_that_does_not_fit(spark, target, work_dir, tables_dir):
+    before, expected = rows_of(target), []
+    for row in sync.claim_extract(Tables(spark, tables_dir).claims).collect():
+        for field in LIMITS:
+            value, most = row[field.name], getattr(field.dataType, "length", None)
+            if value is None and not field.nullable:
+                expected.append((row.Number, field.name, "null", None))
+            elif value is not None and most and len(value) > most:
+                expected.append((row.Number, field.name, "too_long", len(value)))
+    found = jobs.refresh_reject_report(spark, tables_dir, target, f"{work_dir}/state", LIMITS)
+    assert expected
+    assert_same_rows(found.collect(), expected)
+    assert rows_of(target) == before
+
+
+def test_refused_extract_is_read_again_and_then_loaded(spark, target, work_dir):
+    refresh = sync.GuardedRefresh(spark, target, f"{work_dir}/state", LIMITS.fields)
+    day = d.date(2024, 1, 1)
+    # Made-up names: 101 characters outside the basic plane, and trailing spaces over the limit.
+    for name in ("\U0001F600" * 101, "x" + " " * 100):
+        with pytest.raises(sync.ExtractShapeError) as refused:
+            refresh.run(extract(spark, [("CLM-1", None, day, name), ("CLM-2", None, None, "x")]))
+        assert_same_rows(sync.rejected_values(spark, refused.value.stage).collect(),
+                         [("CLM-1", "InsuredName", "too_long", 101), ("CLM-2", "LossDate", "null", None)])
+        assert refresh.pending_stage() is None
+    good = [("CLM-1", None, day, "\U0001F600" * 100)]
+    refresh.run(extract(spark, good))
+    assert rows_of(target) == good
