@@ -270,6 +270,18 @@ def letter_delivery_manifest(spark: SparkSession, tables_dir: str, export_root:
     return export.manifest().select("File", "RequestID", "ClaimNumber", "LetterType", "Rows")
 
 
+def reservation_of_rights_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One letter per reservation-of-rights request, with the claim's current adjuster."""
+    t = Tables(spark, tables_dir)
+    return letters.reservation_letters(t.letter_requests, t.claims, t.claim_adjusters, t.letter_templates)
+
+
+def acknowledgment_deadlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each claim's acknowledgment letter was requested in time."""
+    t = Tables(spark, tables_dir)
+    return reports.acknowledgment_deadlines(t.claims, t.letter_requests)
+
+
 def latest_letter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest request per claim number and letter type."""
     return letters.latest_requests(Tables(spark, tables_dir).letter_requests)

@@ -22,7 +22,7 @@ from letterflow.plans.datasets import (AMOUNTS, attach_coverage, claim_vehicle_r
                                        coverage_groups, restrict_to_claims,
                                        with_denial_wording)
 
-ACKNOWLEDGMENT, DENIAL = "acknowledgment", "denial"
+ACKNOWLEDGMENT, DENIAL, RESERVATION = "acknowledgment", "denial", "reservation_of_rights"
 LETTER_TYPES = (ACKNOWLEDGMENT, DENIAL)
 
 LOOKUP_COLUMNS = ["RequestID", "ClaimNumber", "LetterType", "Status", "PolicyNumber",
@@ -117,6 +117,34 @@ def render(lookup_rows: DataFrame, templates: DataFrame) -> DataFrame:
                     text.alias("LetterText"))
 
 
+RESERVATION_COLUMNS = ["RequestID", "ClaimNumber", "LetterType", "Status", "PolicyNumber", "InsuredName",
+                       "LossDate", "AdjusterName", "AdjusterContact"]
+
+
+def current_adjusters(claim_adjusters: DataFrame) -> DataFrame:
+    """The adjuster assigned last to each claim number; of several in the same hour the one with
+    the greatest name, then contact, a missing one being the least."""
+    last = F.max(F.struct("AssignedAt", "AdjusterName", "AdjusterContact"))
+    return claim_adjusters.groupBy("ClaimNumber").agg(last.alias("last")).select(
+        "ClaimNumber", "last.AdjusterName", "last.AdjusterContact")
+
+
+def reservation_letters(requests: DataFrame, claims: DataFrame, claim_adjusters: DataFrame,
+                        templates: DataFrame) -> DataFrame:
+    """One letter per reservation-of-rights request, from its claim and the claim's adjuster.
+
+    A request for an unknown claim is kept with Status ``unknown_claim`` and no letter; without
+    a template the text is NULL."""
+    asked = requests.where(F.col("LetterType") == F.lit(RESERVATION)).select("RequestID", "ClaimNumber", "LetterType")
+    known = claims.select("ClaimNumber", "PolicyNumber", "InsuredName", "LossDate") \
+        .join(current_adjusters(claim_adjusters), "ClaimNumber", "left").withColumn("__known", F.lit(True))
+    rows = left_join_spread_nulls(asked, known, ["ClaimNumber"], spread_by=["RequestID"])
+    rows = rows.withColumn("Status", F.when(F.col("__known"), "ok").otherwise("unknown_claim"))
+    t = templates.select("LetterType", tpl.tokenize(F.col("Template")).alias("__tokens"))
+    text = F.when(F.col("__known"), tpl.fill(F.col("__tokens"), RESERVATION_COLUMNS))
+    return rows.join(t, "LetterType", "left").select(*RESERVATION_COLUMNS, text.alias("LetterText"))
+
+
 def template_placeholders(templates: DataFrame,
                           known: tuple[str, ...] = tuple(LOOKUP_COLUMNS)) -> DataFrame:
     """Every placeholder of each template, its number of uses and whether the

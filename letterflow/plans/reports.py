@@ -17,6 +17,7 @@ from letterflow.functions.text import blank
 from letterflow.operators.components import bipartite_components
 from letterflow.operators.joins import left_join_spread_nulls
 from letterflow.plans.datasets import AMOUNTS, MATCHED, VEHICLE_ROW, letter_base
+from letterflow.plans.letters import ACKNOWLEDGMENT
 
 # Coverage codes and the amount each one is measured by.
 AMOUNT_BY_TYPE = {"BI": "Limit1", "UM": "Limit1", "MED": "Limit1",
@@ -245,3 +246,20 @@ def claim_letter_readiness(claims: DataFrame, vehicles: DataFrame,
              & (F.col("BlankAmounts") == 0))
     return g.select("ClaimID", "ClaimNumber", "Vehicles", "CoveredVehicles", "BlankAmounts",
                     ready.alias("Ready"))
+
+
+def acknowledgment_deadlines(claims: DataFrame, requests: DataFrame, days: int = 15) -> DataFrame:
+    """Whether each claim's acknowledgment was requested within ``days`` times 24 hours.
+
+    ``Outcome`` is ``on_time`` or ``late`` by the first request; without any it is ``overdue`` if
+    the request table reaches past the deadline, else ``open``.  How far that table reaches is a
+    scalar subquery, one value that every row is compared with."""
+    first = requests.where(F.col("LetterType") == F.lit(ACKNOWLEDGMENT)).groupBy("ClaimNumber").agg(
+        F.min("RequestedAt").alias("FirstRequest"))
+    reached = requests.select(F.max("RequestedAt")).scalar()
+    outcome = (F.when(F.col("FirstRequest") <= F.col("Deadline"), "on_time")
+               .when(F.col("FirstRequest").isNotNull(), "late")
+               .when(reached > F.col("Deadline"), "overdue").otherwise("open"))
+    due = claims.withColumn("Deadline", F.col("ReportedAt") + F.make_dt_interval(hours=F.lit(24 * days)))
+    return due.join(first, "ClaimNumber", "left").select(
+        "ClaimID", "ClaimNumber", "ReportedAt", "Deadline", "FirstRequest", outcome.alias("Outcome"))
