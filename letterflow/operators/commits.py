@@ -14,7 +14,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 class CommitLog:
@@ -26,12 +25,10 @@ class CommitLog:
         self.schema = schema + ", seq bigint, committed_at timestamp"
 
     def entries(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], self.schema)
-            raise
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def append(self, **fields) -> None:
         """Append one record, numbered one above the greatest number so far
