@@ -14,13 +14,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 MARK = "<|endoftext|>"
 
-FORMATTED = "conv_id long, text string, ids array<int>, starts array<int>, ends array<int>, loss array<boolean>"
+FORMATTED = ("conv_id long, text string, ids array<int>, starts array<int>, ends array<int>, "
+             "loss array<struct<first: int, end: int>>")
+#: Characters of conversations that are encoded or read at a time; a longer one is alone.
+CHUNK_CHARS = 1 << 19
 READ = "conv_id long, turns array<struct<role: string, text: string>>, learned array<string>, n_chars long"
 
 
@@ -51,13 +55,18 @@ def parse(text: str) -> list[tuple[str, str]]:
 
 
 def mask(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
-    """Which tokens lie in one of the spans; both are sorted and spans don't overlap."""
-    steps = np.zeros(len(starts) + 1, dtype=np.int64)
-    for begin, end in spans:
-        if end > begin:
-            steps[np.searchsorted(ends, begin, side="right")] += 1
-            steps[np.searchsorted(starts, end, side="left")] -= 1
-    return np.cumsum(steps[:-1]) > 0
+    """First and end token of each span that isn't empty; tokens and spans are sorted."""
+    found = np.array([s for s in spans if s[1] > s[0]], dtype=np.int64).reshape(-1, 2)
+    return np.stack((np.searchsorted(ends, found[:, 0], side="right"), np.searchsorted(starts, found[:, 1])), axis=1)
+
+
+def _chunks(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Rows to take together, so that what is held doesn't depend on the batch."""
+    total, first = np.concatenate(([0], np.cumsum(sizes))), 0
+    while first < len(sizes):
+        end = max(first + 1, int(np.searchsorted(total, total[first] + CHUNK_CHARS, side="right")) - 1)
+        yield first, end
+        first = end
 
 
 def format(conversations: DataFrame, tokenizer: str, learn: tuple[str, ...] = ("assistant",)) -> DataFrame:
@@ -65,51 +74,54 @@ def format(conversations: DataFrame, tokenizer: str, learn: tuple[str, ...] = ("
 
     Turns are ordered by ``turn``, nulls first; equal ones by role and text.  A null role or
     text counts as empty, and rows without a ``conv_id`` form one conversation.  ``loss``
-    marks the tokens of the texts whose role is in ``learn``."""
+    gives the first and end token of every text, if not empty, whose role is in ``learn``."""
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     grouped = conversations.groupBy(F.col("conv_id").cast("long")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Tokenizer.from_file(tokenizer)
+        encoder, pair = Tokenizer.from_file(tokenizer), pa.struct([("first", pa.int32()), ("end", pa.int32())])
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                rows = batch.slice(first, 256).to_pylist()
+            texts = batch["turns"].flatten().field("text")
+            chars = np.concatenate(([0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))))
+            offsets = batch["turns"].offsets.to_numpy() - batch["turns"].offsets[0].as_py()
+            for first, end in _chunks(np.diff(chars[offsets])):
+                rows = batch.slice(first, end - first).to_pylist()
                 turns = [[(t["role"], t["text"]) for t in r["turns"]] for r in rows]
                 rendered = [render(t) for t in turns]
                 found = encoder.encode_batch([text for text, _ in rendered], add_special_tokens=False)
-                starts, ends = ([np.array([o[i] for o in e.offsets], dtype=np.int32) for e in found] for i in (0, 1))
-                loss = [mask(a, b, [s for s, (role, _) in zip(spans, t) if role in learn])
-                        for a, b, (_, spans), t in zip(starts, ends, rendered, turns)]
+                places = [np.array(e.offsets, dtype=np.int32).reshape(-1, 2) for e in found]
+                loss = [mask(p[:, 0], p[:, 1], [s for s, (role, _) in zip(spans, t) if role in learn])
+                        for p, (_, spans), t in zip(places, rendered, turns)]
+                sizes = np.cumsum([0] + [len(p) for p in places]).astype(np.int32)
+                runs, places = np.concatenate(loss), np.concatenate(places)
+                lists = lambda cuts, values: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), values)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([r["conv_id"] for r in rows], pa.int64()), pa.array([text for text, _ in rendered]),
-                    pa.array([e.ids for e in found], pa.list_(pa.int32())), pa.array(starts, pa.list_(pa.int32())),
-                    pa.array(ends, pa.list_(pa.int32())), pa.array(loss, pa.list_(pa.bool_()))],
+                    lists(sizes, pa.array(np.concatenate([np.array(e.ids, dtype=np.int32) for e in found]))),
+                    lists(sizes, pa.array(places[:, 0].copy())), lists(sizes, pa.array(places[:, 1].copy())),
+                    lists(np.cumsum([0] + [len(x) for x in loss]), pa.StructArray.from_arrays(
+                        [pa.array(runs[:, i], pa.int32()) for i in (0, 1)], fields=list(pair)))],
                     names=["conv_id", "text", "ids", "starts", "ends", "loss"])
 
     return grouped.mapInArrow(run, FORMATTED)
 
 
-def _learned(text: str, starts: np.ndarray, ends: np.ndarray) -> list[str]:
-    """The text under the mask, one string for every unbroken run of tokens."""
-    if not len(starts):
-        return []
-    cuts = np.flatnonzero(starts[1:] > ends[:-1])
-    return [unescape(text[a:b]) for a, b in zip(starts[np.append(0, cuts + 1)], ends[np.append(cuts, len(ends) - 1)])]
-
-
 def read(formatted: DataFrame) -> DataFrame:
     """Turns and learned texts of formatted conversations, as they were before."""
+    schema = pa.schema([
+        ("conv_id", pa.int64()), ("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))),
+        ("learned", pa.list_(pa.string())), ("n_chars", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for r in batch.to_pylist():
-                on = np.array(r["loss"], dtype=bool)
-                learned = _learned(r["text"], np.array(r["starts"], np.int64)[on], np.array(r["ends"], np.int64)[on])
-                rows.append({"conv_id": r["conv_id"], "n_chars": len(r["text"]), "learned": learned,
-                             "turns": [{"role": a, "text": b} for a, b in parse(r["text"])]})
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                ("conv_id", pa.int64()), ("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))),
-                ("learned", pa.list_(pa.string())), ("n_chars", pa.int64())]))
+            starts, ends = (batch[c].flatten().to_numpy() for c in ("starts", "ends"))
+            tokens = batch["starts"].offsets.to_numpy() - batch["starts"].offsets[0].as_py()
+            for first, end in _chunks(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)):
+                rows, some = [], batch.slice(first, end - first)
+                for at, conv_id, text, loss in zip(tokens[first:end].tolist(), *(some[c].to_pylist() for c in ("conv_id", "text", "loss"))):
+                    learned = [unescape(text[starts[at + x["first"]]:ends[at + x["end"] - 1]]) for x in loss]
+                    rows.append({"conv_id": conv_id, "n_chars": len(text), "learned": learned,
+                                 "turns": [{"role": a, "text": b} for a, b in parse(text)]})
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return formatted.select("conv_id", "text", "starts", "ends", "loss").mapInArrow(run, READ)

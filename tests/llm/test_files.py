@@ -93,3 +93,4 @@ def test_chat_masks_cover_the_assistant_exactly(spark):
         (r or "", t or "") for _, _, r, t in sorted((x for x in rows if x[0] == 1), key=lambda x: x[1])]
     assert found[1].learned == [rows[0][3], "<", "|漢字 😀"]
     assert found[2].learned == [] and found[None].turns[0].text == "x"
+    assert chat_masks.read(formatted.limit(0)).count() == 0
