@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ MARK = "<|endoftext|>"
 FORMATTED = ("conv_id long, text string, ids array<int>, starts array<int>, ends array<int>, "
              "loss array<struct<first: int, end: int>>")
 #: Characters of conversations that are encoded or read at a time; a longer one is alone.
-CHUNK_CHARS = 1 << 19
+CHUNK_CHARS = 1 << 18
 READ = "conv_id long, turns array<struct<role: string, text: string>>, learned array<string>, n_chars long"
 
 
@@ -69,6 +70,12 @@ def _chunks(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
         first = end
 
 
+@cache
+def _tokenizer(path: str) -> Tokenizer:
+    """One tokenizer for all tasks of a worker process."""
+    return Tokenizer.from_file(path)
+
+
 def format(conversations: DataFrame, tokenizer: str, learn: tuple[str, ...] = ("assistant",)) -> DataFrame:
     """One row per ``conv_id`` from rows ``(conv_id, turn, role, text)``.
 
@@ -79,7 +86,7 @@ def format(conversations: DataFrame, tokenizer: str, learn: tuple[str, ...] = ("
     grouped = conversations.groupBy(F.col("conv_id").cast("long")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pair = Tokenizer.from_file(tokenizer), pa.struct([("first", pa.int32()), ("end", pa.int32())])
+        encoder, pair = _tokenizer(tokenizer), pa.struct([("first", pa.int32()), ("end", pa.int32())])
         for batch in batches:
             texts = batch["turns"].flatten().field("text")
             chars = np.concatenate(([0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))))
@@ -114,14 +121,16 @@ def read(formatted: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts, ends = (batch[c].flatten().to_numpy() for c in ("starts", "ends"))
-            tokens = batch["starts"].offsets.to_numpy() - batch["starts"].offsets[0].as_py()
             for first, end in _chunks(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)):
-                rows, some = [], batch.slice(first, end - first)
-                for at, conv_id, text, loss in zip(tokens[first:end].tolist(), *(some[c].to_pylist() for c in ("conv_id", "text", "loss"))):
-                    learned = [unescape(text[starts[at + x["first"]]:ends[at + x["end"] - 1]]) for x in loss]
-                    rows.append({"conv_id": conv_id, "n_chars": len(text), "learned": learned,
+                rows = []
+                for r in batch.slice(first, end - first).to_pylist():
+                    text = r["text"]
+                    rows.append({"conv_id": r["conv_id"], "n_chars": len(text),
+                                 "learned": [unescape(text[s["begin"]:s["end"]]) for s in r["spans"]],
                                  "turns": [{"role": a, "text": b} for a, b in parse(text)]})
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return formatted.select("conv_id", "text", "starts", "ends", "loss").mapInArrow(run, READ)
+    # Only the characters at the edges of the mask are needed, not those of every token.
+    spans = F.transform("loss", lambda x: F.struct(
+        F.col("starts")[x["first"]].alias("begin"), F.col("ends")[x["end"] - 1].alias("end")))
+    return formatted.select("conv_id", "text", spans.alias("spans")).mapInArrow(run, READ)
