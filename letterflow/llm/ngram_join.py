@@ -2,7 +2,8 @@
 
 A document is its set of distinct five-word shingles.  Hashed into groups, the set becomes a
 point of group counts, and the summed coordinate minima of two points bound the overlap of
-their sets from above.  The join has these steps:
+their sets from above.  Larger sets get more groups, as counts of many shingles each would
+look alike.  The join has these steps:
 
 1. Equal sets are merged into one node; copies need no comparison.
 2. Nodes meet in blocks, one for each of their 16 smallest shingle hashes.  Two sets with a
@@ -11,8 +12,10 @@ their sets from above.  The join has these steps:
    unrelated texts; nodes stay in it, as it may be all that two similar texts share.
 3. In every block a few central nodes are compared with the others.  This ties large groups
    of near copies together with one comparison per member.
-4. An R-tree over each block's points finds the pairs that are still in different classes
-   and whose bound allows a link.  Nodes of the tree that hold nothing else are skipped.
+4. An R-tree over each block's points, folded to equal length, finds the pairs that are still
+   in different classes and whose bound allows a link.  Nodes of the tree that hold nothing
+   else are skipped.  What is found here and in step 3 also has to pass the bound of the whole
+   points.
 5. Surviving pairs are verified on the full sets, and links become classes.
 
 Blocks above a size are cut into tiles that are compared with each other, so no task holds
@@ -33,12 +36,13 @@ from letterflow.llm.word_hashes import shingle_sets
 from letterflow.operators.components import connected_components
 from letterflow.session import checkpoint_root
 
-GROUPS = 128
+#: The least number of groups, and shingles per group at most on average.
+GROUPS, PER_GROUP = 128, 8
 KEYS = 16
 TILE = 2048
 LEAF = 32
 #: The highest group count that a point holds; it stands for any higher one too.
-MOST = 65535
+MOST = 255
 #: Up to so many ids are sent to all executors, which saves a shuffle of every text.
 SENT_IDS = 1_000_000
 
@@ -53,8 +57,9 @@ def sketches(docs: DataFrame, text: str, size: int) -> DataFrame:
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 keys.append(found[:KEYS].view(np.int64))
-                counts = np.bincount((found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-                points.append(np.minimum(counts, MOST).astype("<u2").tobytes() if len(found) else None)
+                width = max(GROUPS, 1 << (len(found) // PER_GROUP).bit_length())
+                counts = np.bincount((found & np.uint64(width - 1)).astype(np.int64), minlength=width)
+                points.append(np.minimum(counts, MOST).astype(np.uint8).tobytes() if len(found) else None)
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                 pa.array(keys, pa.list_(pa.int64())), pa.array(points, pa.binary())],
@@ -123,16 +128,52 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, labels: np.ndarray, simila
             yield order[i], order[j]
 
 
+class _Points:
+    """Points of different lengths.  Groups are the lowest bits of a hash, so a longer point is
+    folded to a shorter one's groups by adding up its parts."""
+
+    def __init__(self, points: list[bytes]):
+        self.width = np.array([len(p) for p in points])
+        self.place, self.of_width = np.zeros(len(points), dtype=np.int64), {}
+        for width in np.unique(self.width).tolist():
+            rows = np.flatnonzero(self.width == width)
+            self.place[rows] = np.arange(len(rows))
+            self.of_width[width] = np.frombuffer(b"".join([points[i] for i in rows]), np.uint8).reshape(-1, width)
+
+    def folded(self, rows: np.ndarray, own: int, width: int) -> np.ndarray:
+        """Points of length ``own`` as counts of ``width`` groups."""
+        counts = self.of_width[own][self.place[rows]].astype(np.int32)
+        counts[counts == MOST] = 1 << 20  # so that the summed minima still bound the overlap
+        return counts.reshape(len(rows), own // width, width).sum(axis=1, dtype=np.int32)
+
+    def equal(self) -> np.ndarray:
+        """All points with the least number of groups."""
+        out = np.zeros((len(self.width), GROUPS), dtype=np.int32)
+        for width in self.of_width:
+            rows = np.flatnonzero(self.width == width)
+            out[rows] = self.folded(rows, width, GROUPS)
+        return out
+
+    def overlaps(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The most that each pair can share, by as many groups as both points have."""
+        out, widths = np.zeros(len(x), dtype=np.int64), np.stack((self.width[x], self.width[y]), axis=1)
+        for a, b in np.unique(widths, axis=0).tolist():
+            rows, common = np.flatnonzero((widths == (a, b)).all(axis=1)), min(a, b)
+            for part in np.array_split(rows, len(rows) * common // (1 << 20) + 1):
+                out[part] = np.minimum(self.folded(x[part], a, common), self.folded(y[part], b, common)).sum(axis=1, dtype=np.int64)
+        return out
+
+
 def _pairs(blocks: DataFrame, search: Callable, similarity: int) -> DataFrame:
     """Distinct pairs ``(x, y)`` that a search finds in the blocks (``label`` included)."""
 
     def pairs(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(rows)
         nodes, sizes, labels = (rows[c].to_numpy() for c in ("node", "size", "label"))
-        points = np.frombuffer(b"".join(rows["point"].to_pylist()), "<u2").reshape(-1, GROUPS).astype(np.int32)
-        points[points == MOST] = np.iinfo(np.int32).max  # so that the summed minima still bound the overlap
-        found = np.array(list(search(points, sizes, labels, similarity)), dtype=np.int64).reshape(-1, 2)
-        ends = np.sort(nodes[found], axis=1)
+        points = _Points(rows["point"].to_pylist())
+        x, y = np.array(list(search(points.equal(), sizes, labels, similarity)), dtype=np.int64).reshape(-1, 2).T
+        fits = may_link(points.overlaps(x, y), sizes[x], sizes[y], similarity)
+        ends = np.sort(np.stack((nodes[x[fits]], nodes[y[fits]]), axis=1), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["x", "y"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

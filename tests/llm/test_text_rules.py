@@ -92,7 +92,7 @@ def test_nodes_stay_in_large_blocks(spark):
 
 def test_giant_texts_may_link(spark):
     """Group counts that a point can't hold must not rule a link out."""
-    point = np.full(ngram_join.GROUPS, ngram_join.MOST, "<u2").tobytes()
+    point = np.full(ngram_join.GROUPS, ngram_join.MOST, np.uint8).tobytes()
     rows = [(i, 10_000_000 + i, bytearray(point), 7, 0, 0, i) for i in range(2)]
     blocks = spark.createDataFrame(rows, "node long, size long, point binary, key long, a int, b int, label long")
     for search in (ngram_join.central_pairs, ngram_join.tree_pairs):
@@ -123,3 +123,18 @@ def test_longest_matches(spark, monkeypatch):
     hit = suffix_arrays.find(docs, benchmark).select(suffix_arrays.hit_words("matches").alias("n")).collect()
     assert sorted(r.n for r in hit) == [0, 0, 0, 18, 20]
     assert all(r.matches == [] for r in suffix_arrays.find(docs, benchmark.limit(0)).collect())
+
+
+def test_points_bound_the_overlap_and_tell_long_texts_apart(spark):
+    random = np.random.default_rng(5)
+    words = lambda n: [f"w{i}" for i in random.integers(0, 50_000, n)]
+    base = words(6000)
+    texts = [base, base[:5000], base[:700] + words(5300), words(6000), words(5900), base[:900], words(40), []]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = sorted(ngram_join.sketches(docs, "text", 5).where("n_shingles > 0").collect(), key=lambda r: r.doc_id)
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts[:-1]]
+    x, y = np.triu_indices(len(rows), 1)
+    most = ngram_join._Points([bytes(r.point) for r in rows]).overlaps(x, y)
+    assert all(n >= len(sets[a] & sets[b]) for n, a, b in zip(most, x, y))
+    sizes = np.array([r.n_shingles for r in rows])
+    assert [(a, b) for a, b, ok in zip(x, y, ngram_join.may_link(most, sizes[x], sizes[y], 80)) if ok] == [(0, 1)]
