@@ -63,6 +63,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int,
         end = min(max(end, first + 1), len(texts))
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
+    pa.default_memory_pool().release_unused()  # workers live on, and so would what a large batch took
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE,
