@@ -97,6 +97,11 @@ def coverage_at_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loss_coverage.coverage_at_loss(t.claims, t.vehicles, t.coverage_terms)
 
 
+def coverage_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of every policy vehicle with unchanged coverage."""
+    return loss_coverage.coverage_timeline(Tables(spark, tables_dir).coverage_terms)
+
+
 # --- reports -------------------------------------------------------------
 
 def claims_without_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Coverage in force on the loss date, and the letters that state other coverage."""
 
 import datetime as d
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from letterflow.plans import loss_coverage
 from letterflow.sources.tables import CLAIMS, COVERAGE_TERMS, VEHICLES, read_table
 
 from .conftest import ODD, SMALL
-from .expected import at_loss, letters
+from .expected import at_loss, coverage_on, letters
 from .helpers import assert_same_rows
 
 
@@ -68,3 +69,21 @@ def test_a_hot_policy_vehicle_multiplies_nothing(spark):
     found = loss_coverage.coverage_at_loss(claims, vehicles, terms)
     assert found.count() == 3000
     assert found.where("BI_PerPerson = 2700 + datediff(LossDate, date'2024-01-01')").count() == 3000
+
+
+@pytest.mark.parametrize("tables_dir", [SMALL, ODD], ids=["sf0.001", "odd"])
+def test_timeline_gives_the_coverage_of_every_day(spark, tables_dir):
+    groups, expected = defaultdict(list), []
+    for line in table(spark, tables_dir, "coverage_terms"):
+        groups[line[:2]].append(line)
+    first, last = d.date(1, 1, 1), d.date(9999, 12, 31)
+    for key, lines in groups.items():
+        days, held = sorted({x[8] or first for x in lines} | {x[9] or last for x in lines}), []
+        for day, after in zip(days, days[1:]):
+            status, amounts, state = coverage_on(day, lines)
+            if status == "in_force" and held and held[-1][1] == day and held[-1][2] == (state, *amounts):
+                held[-1][1] = after
+            elif status == "in_force":
+                held.append([day, after, (state, *amounts)])
+        expected += [(*key, None if a == first else a, None if b == last else b, *values) for a, b, values in held]
+    assert_same_rows(jobs.coverage_timeline(spark, tables_dir).collect(), expected)

@@ -205,3 +205,15 @@ def test_refused_extract_is_read_again_and_then_loaded(spark, target, work_dir):
     good = [("CLM-1", None, day, "\U0001F600" * 100)]
     refresh.run(extract(spark, good))
     assert rows_of(target) == good
+
+
+def test_changes_of_every_refresh_are_kept(spark, target, work_dir):
+    refresh = sync.GuardedRefresh(spark, target, f"{work_dir}/state", keep_changes=True)
+    old = rows_of(target)
+    refresh.run(extract(spark, TWO + TWO[:1]))
+    staged = refresh.stage(extract(spark, TWO))
+    refresh._record_changes(staged)
+    target.truncate()  # interrupted after truncating, then run again
+    refresh.run(extract(spark, []))
+    assert_same_rows(refresh.changes().collect(), [(*r, 1, 0, 1) for r in old] + [
+        (*TWO[0], 0, 2, 1), (*TWO[1], 0, 1, 1), (*TWO[0], 2, 1, 2)])
