@@ -54,6 +54,12 @@ def lenient_key(c: ColumnOrName) -> Column:
     return F.lower(F.rtrim(_col(c)))
 
 
+def comparable(c: ColumnOrName) -> Column:
+    """The value without outer white space and in lower case, in any script; NULL for a blank one."""
+    trimmed = F.regexp_replace(_col(c), r"(?U)^\s+|(?<!\s)\s+\z", "")
+    return F.nullif(F.lower(trimmed), F.lit(""))
+
+
 def blank(c: ColumnOrName) -> Column:
     """True when the value is NULL or consists only of white space, in any script."""
     v = _col(c)

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from letterflow.functions.wording import DEFAULT_DENIAL_REASON
 from letterflow.operators.rules import write_split
-from letterflow.plans import datasets, letters, loss_coverage, reports, sync, validation
+from letterflow.plans import claim_files as files
+from letterflow.plans import datasets, documents, letters, loss_coverage, reports, sync, validation
 from letterflow.session import new_work_dir
 from letterflow.sources.tables import Tables, read_table
 
@@ -281,6 +282,43 @@ def reservation_of_rights_letters(spark: SparkSession, tables_dir: str) -> DataF
     return letters.reservation_letters(t.letter_requests, t.claims, t.claim_adjusters, t.letter_templates)
 
 
+def letter_documents(spark: SparkSession, tables_dir: str, export_root: str | None = None) -> DataFrame:
+    """One finished document per letter request of any type, exported and read back."""
+    t = Tables(spark, tables_dir)
+    made = documents.letter_documents(t.letter_requests, t.claims, t.vehicles, t.coverage_terms, t.claim_adjusters,
+                                      t.letter_templates)
+    export = letters.LetterExport(spark, export_root or new_work_dir(spark, "letter-documents"),
+                                  schema=documents.DOCUMENT_SCHEMA)
+    return export.read(export.write(made, f"export-{uuid.uuid4().hex}"))
+
+
+def claim_files(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """One record per claim with its vehicles, adjusters and requests, stored for lookups by claim number."""
+    t = Tables(spark, tables_dir)
+    path = path or new_work_dir(spark, "claim-files")
+    found = files.claim_files(t.claims, t.vehicles, t.coverage_terms, t.claim_adjusters, t.letter_requests)
+    files.write_claim_files(found, path, t.claims.count())
+    return spark.read.parquet(path).select(*files.FILE_COLUMNS)
+
+
+def rejected_request_recovery(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Letters for requests that were rejected only for how they were typed.
+
+    The letters go to ``<out_root>/letters``.  The report, one row per rejected request, goes to
+    ``<out_root>/report``, in which requests without a letter stay quarantined with their reason."""
+    t = Tables(spark, tables_dir)
+    root = out_root or new_work_dir(spark, "request-recovery")
+    found = documents.corrected_requests(t.letter_requests, t.claims, t.letter_templates)
+    found.write.mode("errorifexists").parquet(f"{root}/corrected")
+    corrected = spark.read.schema(found.schema).parquet(f"{root}/corrected")
+    export = letters.LetterExport(spark, f"{root}/letters")
+    made = export.read(export.write(documents.recovered_letters(
+        corrected, t.claims, t.vehicles, t.coverage_lines, t.claim_adjusters, t.letter_templates), "recovered"))
+    report = documents.recovery_report(corrected, made)
+    write_split(report, f"{root}/report", reason_col="StillOpen")
+    return spark.read.schema(report.schema).parquet(f"{root}/report").select(*corrected.columns, "Letters")
+
+
 def acknowledgment_deadlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each claim's acknowledgment letter was requested in time."""
     t = Tables(spark, tables_dir)

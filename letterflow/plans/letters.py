@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.observation import Observation
 
 from letterflow.functions.wording import DEFAULT_DENIAL_REASON
@@ -172,8 +173,9 @@ class LetterExport:
     when the commit log names it, after all its files are written.  A failed
     export is never visible; a repeated export replaces the current one."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "json"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "json", schema: str = RENDER_SCHEMA):
         self.spark = spark
+        self.schema = T.StructType.fromDDL(schema)
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.log = CommitLog(spark, f"{self.root}/_commits", "folder string, rows bigint")
@@ -183,7 +185,7 @@ class LetterExport:
 
         With ``manifest`` all rows of a request go into one file, and a table beside the files
         says which requests each one holds.  Files and manifest become current together."""
-        folder, rows = f"{self.root}/{folder_name}", rendered.select(*RENDER_COLUMNS)
+        folder, rows = f"{self.root}/{folder_name}", rendered.select(*self.schema.names)
         if manifest:
             rows = rows.repartition("RequestID")
         obs = Observation("letter_export")
@@ -216,13 +218,13 @@ class LetterExport:
         """The letters of the latest committed export."""
         last = self.log.latest()
         if last is None:
-            return self.spark.createDataFrame([], RENDER_SCHEMA)
+            return self.spark.createDataFrame([], self.schema)
         return self.read(last["folder"])
 
     def read(self, folder: str) -> DataFrame:
         """The letters of one export."""
-        return (self.spark.read.schema(RENDER_SCHEMA).format(self.fmt).load(folder)
-                .select(*RENDER_COLUMNS))
+        return (self.spark.read.schema(self.schema).format(self.fmt).load(folder)
+                .select(*self.schema.names))
 
 
 BATCH_SCHEMA = "RequestID bigint, ClaimNumber string, LetterType string, Status string, Letters bigint"

@@ -77,18 +77,26 @@ def validate_coverage_lines(coverage_lines: DataFrame) -> DataFrame:
     return coverage_lines.withColumn("Reason", first_failure(coverage_lines_rules()))
 
 
-def validate_letter_requests(requests: DataFrame, claims: DataFrame,
-                             templates: DataFrame) -> DataFrame:
-    """Letter requests with ``Reason``: blank claim number, missing or unknown
-    letter type, or a claim number that is on no claim (exact comparison)."""
+def checked_requests(requests: DataFrame, claims: DataFrame, templates: DataFrame) -> DataFrame:
+    """Letter requests with ``__type_known`` and ``__claim_known``, true where a template and a claim
+    carry exactly the same text, else NULL."""
     types = templates.select("LetterType").distinct().withColumn("__type_known", F.lit(True))
     numbers = claims.select("ClaimNumber").distinct().withColumn("__claim_known", F.lit(True))
     r = left_join_spread_nulls(requests, types, ["LetterType"], spread_by=["RequestID"])
-    r = left_join_spread_nulls(r, numbers, ["ClaimNumber"], spread_by=["RequestID"])
-    rules = [
+    return left_join_spread_nulls(r, numbers, ["ClaimNumber"], spread_by=["RequestID"])
+
+
+def request_rules() -> list[Rule]:
+    return [
         ("missing_claim_number", blank("ClaimNumber")),
         ("missing_letter_type", F.col("LetterType").isNull()),
         ("unknown_letter_type", F.col("__type_known").isNull()),
         ("unknown_claim", F.col("__claim_known").isNull()),
     ]
-    return r.withColumn("Reason", first_failure(rules)).drop("__type_known", "__claim_known")
+
+
+def validate_letter_requests(requests: DataFrame, claims: DataFrame, templates: DataFrame) -> DataFrame:
+    """Letter requests with ``Reason``: blank claim number, missing or unknown
+    letter type, or a claim number that is on no claim (exact comparison)."""
+    checked = checked_requests(requests, claims, templates)
+    return checked.withColumn("Reason", first_failure(request_rules())).drop("__type_known", "__claim_known")
