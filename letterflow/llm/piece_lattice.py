@@ -4,33 +4,33 @@ Texts are cut into words wherever two characters meet that stand side by side in
 the vocabulary.  No piece reaches over these places, so each distinct word is segmented once
 for the whole corpus.  All its substrings up to the longest piece are
 joined to the piece table; the hits are the edges of the word's lattice, and a fold over the
-edges (Viterbi) leaves the cheapest path.  Characters without a piece become byte pieces.
+edges leaves one path.  Characters without a piece become byte pieces.
 
 The words' ids then go back to the texts: documents are dealt into bundles of a few
 megabytes, and each bundle gets the words that stand in it.
 
-A piece costs the logarithm of its rank in the vocabulary.  For a unigram vocabulary that
-is close to its own scores; for a BPE vocabulary it gives the most likely segmentation, which
-is not always the one its merges would build.  Decoding gives the text back exactly.
+The path of a unigram vocabulary is the cheapest one by its scores (Viterbi).  A BPE vocabulary
+has no costs that would give its segmentation; there the fold takes the edges in the order of
+their scores and merges what stands side by side.  Decoding gives the text back exactly.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from letterflow.llm.word_hashes import slices, span_hashes
 
-#: Longer words are cut, so a lattice stays small whatever the text.
-WORD_BYTES = 48
+#: The lattice of a longer word would outgrow one number a place; the model itself encodes those.
+WORD_BYTES = 60
 BUNDLE_BYTES = 1 << 23
 #: Tasks for each bundle's share of the distinct words; a word has some twenty edges.
 LATTICE_PARTS = 8
@@ -57,13 +57,17 @@ def neighbours(vocab: list[bytes]) -> np.ndarray:
     return out
 
 
-def piece_table(spark: SparkSession, model: str) -> tuple[DataFrame, int]:
-    """``(piece, id, cost)`` of a model's ordinary pieces, and the id of its first byte piece."""
+def piece_table(spark: SparkSession, model: str) -> tuple[DataFrame, int, bool]:
+    """``(piece, id, cost)`` of a model's ordinary pieces, the id of its first byte piece, and
+    whether it is a BPE model, whose scores are whole numbers; its costs are the order of merges."""
     pieces = SentencePieceProcessor(model_file=model)
-    plain = [i for i in range(len(pieces)) if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))]
-    ranked = sorted(plain, key=lambda i: -pieces.get_score(i))
-    rows = [(pieces.id_to_piece(i).replace("\u2581", " "), i, round(COST_UNIT * math.log(rank + 2))) for rank, i in enumerate(ranked)]
-    return spark.createDataFrame(rows, "piece string, id int, cost long"), pieces.piece_to_id("<0x00>")
+    scores = {i: pieces.get_score(i) for i in range(len(pieces))
+              if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))}
+    merges = all(score == int(score) for score in scores.values())
+    order = {score: at for at, score in enumerate(sorted(set(scores.values()), reverse=True))}
+    rows = [(pieces.id_to_piece(i).replace("\u2581", " "), i, order[score] if merges else round(-COST_UNIT * score))
+            for i, score in scores.items()]
+    return spark.createDataFrame(rows, "piece string, id int, cost long"), pieces.piece_to_id("<0x00>"), merges
 
 
 def _prefixed(texts: pa.Array) -> pa.Array:
@@ -79,17 +83,7 @@ def word_starts(data: np.ndarray, offsets: np.ndarray, together: np.ndarray) ->
         return np.zeros(0, np.int64)
     begins = np.append(True, ~together[data[:-1], data[1:]])
     begins[offsets[:-1][offsets[:-1] < len(data)]] = True
-    starts = np.flatnonzero(begins)
-    long = np.flatnonzero(np.diff(np.append(starts, len(data))) > WORD_BYTES)
-    if not len(long):
-        return starts
-    cuts, ends = [starts], np.append(starts, len(data))
-    for i in long:
-        inner = np.arange(ends[i] + WORD_BYTES, ends[i + 1], WORD_BYTES)
-        for _ in range(3):  # back to the first byte of the character
-            inner = inner - ((data[inner] & 0xC0) == 0x80)
-        cuts.append(inner)
-    return np.unique(np.concatenate(cuts))
+    return np.flatnonzero(begins)
 
 
 def _words(texts: pa.Array, together: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -101,22 +95,58 @@ def _words(texts: pa.Array, together: np.ndarray) -> Iterator[tuple[np.ndarray,
             yield data, starts, hashes, np.searchsorted(starts, offsets)
 
 
+def _edges(words: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Every piece in every word from character ``start`` up to ``end``, and every single character."""
+    longest, n = pieces.agg(F.max(F.length("piece"))).first()[0] or 1, F.length("word")
+    return (words.select("word", F.xxhash64("word").alias("code"), F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
+            .select("*", F.explode(F.sequence(F.col("start") + 1, F.least(n, F.col("start") + longest))).alias("end"))
+            .withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
+            .join(F.broadcast(pieces), "piece", "left").where("id is not null or end = start + 1"))
+
+
+def _ids(path: str, id_of, start_of, first_byte: int) -> Column:
+    """The ids of a path's edges; a character without a piece gives one for each of its bytes."""
+    code = lambda e: F.hex(F.encode(F.substring("word", start_of(e) + 1, F.lit(1)), "UTF-8"))
+    as_bytes = lambda e: F.transform(
+        F.sequence(F.lit(1), F.length(code(e)) - 1, F.lit(2)),
+        lambda i: F.conv(F.substring(code(e), i, F.lit(2)), 16, 10).cast("int") + first_byte)
+    return F.when(F.exists(path, lambda e: id_of(e) == 0), F.flatten(F.transform(
+        path, lambda e: F.when(id_of(e) == 0, as_bytes(e)).otherwise(F.array((id_of(e) - 1).cast("int")))))
+    ).otherwise(F.transform(path, lambda e: (id_of(e) - 1).cast("int")))
+
+
+def merge_words(words: DataFrame, pieces: DataFrame, first_byte: int) -> DataFrame:
+    """``(word, ids)`` of distinct words as a BPE vocabulary merges them; ``cost`` is the order.
+
+    An edge is one long: its order, end, length and id + 1, or 0 for byte pieces.  The fold keeps
+    the places where the word is still cut, one bit each.  An edge merges two neighbours if the
+    word is cut at its ends and at one place between them.  The path is the edges without a cut inside."""
+    edge = F.expr("shiftleft(coalesce(cost, 0L), 32) + shiftleft(cast(end as long), 26)"
+                  " + shiftleft(cast(end - start as long), 20) + coalesce(id + 1, 0)")
+    grouped = _edges(words, pieces).groupBy("code", "word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    size = "cast(shiftright(e, 20) & 63 as int)"
+    start = f"cast((shiftright(e, 26) & 63) - (shiftright(e, 20) & 63) as int)"
+    ends, all_places = f"shiftleft(shiftleft(1L, {size}) + 1, {start})", f"shiftleft(shiftleft(2L, {size}) - 1, {start})"
+    path = F.expr(f"""aggregate(edges, shiftleft(2L, length(word)) - 1,
+        (cuts, e) -> if(bit_count(cuts & {all_places}) = 3 and (cuts & {ends}) = {ends}, cuts & ~{all_places} | {ends}, cuts),
+        cuts -> array_sort(transform(filter(edges, e -> (cuts & {all_places}) = {ends}), e -> e & 4294967295L)))""")
+    bits = lambda e, shift, n: F.shiftright(e, shift).bitwiseAND(F.lit((1 << n) - 1))
+    ids = _ids("path", lambda e: bits(e, 0, 20), lambda e: (bits(e, 26, 6) - bits(e, 20, 6)).cast("int"), first_byte)
+    return grouped.select("word", path.alias("path")).select("word", ids.alias("ids"))
+
+
 def encode_words(words: DataFrame, pieces: DataFrame, first_byte: int) -> DataFrame:
-    """``(word, ids)`` of distinct words; ``pieces`` is a vocabulary, small at any input size.
+    """``(word, ids)`` of distinct words by the cheapest path; ``pieces`` is a vocabulary, small at any
+    input size.
 
     An edge is one long: its end, cost, start and id + 1, or 0 for byte pieces.  Sorted edges
     thus come by rising end, and a fold can settle one place after the other.  What it keeps
     of a place has the same form, with the cost of the whole way there."""
-    longest = pieces.agg(F.max(F.length("piece"))).first()[0] or 1
     n, bits = F.length("word"), lambda e, shift, size: F.shiftright(e, shift).bitwiseAND(F.lit((1 << size) - 1))
     end_of, start_of = lambda e: F.shiftright(e, 56).cast("int"), lambda e: bits(e, 20, 6).cast("int")
     id_of, cost_of = lambda e: e.bitwiseAND(F.lit((1 << 20) - 1)), lambda e: e.bitwiseAND(F.lit((1 << 56) - (1 << 26)))
     edge = (F.col("end") * F.lit(1 << 56) + F.coalesce("cost", F.octet_length("piece") * BYTE_COST) * F.lit(1 << 26)
             + F.col("start") * F.lit(1 << 20) + F.coalesce(F.col("id") + 1, F.lit(0)))
-    edges = (words.select("word", F.xxhash64("word").alias("code"), F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
-             .select("*", F.explode(F.sequence(F.col("start") + 1, F.least(n, F.col("start") + longest))).alias("end"))
-             .withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
-             .join(F.broadcast(pieces), "piece", "left").where("id is not null or end = start + 1"))
 
     def step(at, e):
         """Either one more way to the current place, or the first one to the next."""
@@ -134,23 +164,35 @@ def encode_words(words: DataFrame, pieces: DataFrame, first_byte: int) -> DataFr
         lambda back, e: F.when(end_of(e) == back["at"], F.struct(
             start_of(e).alias("at"), F.array_append(back["path"], e).alias("path"))).otherwise(back),
         lambda back: F.reverse(back["path"]))
-    code = lambda e: F.hex(F.encode(F.substring("word", start_of(e) + 1, F.lit(1)), "UTF-8"))
-    as_bytes = lambda e: F.transform(
-        F.sequence(F.lit(1), F.length(code(e)) - 1, F.lit(2)),
-        lambda i: F.conv(F.substring(code(e), i, F.lit(2)), 16, 10).cast("int") + first_byte)
-    ids = F.when(F.exists("path", lambda e: id_of(e) == 0), F.flatten(F.transform(
-        "path", lambda e: F.when(id_of(e) == 0, as_bytes(e)).otherwise(F.array((id_of(e) - 1).cast("int")))))
-    ).otherwise(F.transform("path", lambda e: (id_of(e) - 1).cast("int")))
-    grouped = edges.groupBy("code", "word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return grouped.select("word", path.alias("path")).select("word", ids.alias("ids"))
+    grouped = _edges(words, pieces).groupBy("code", "word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    return grouped.select("word", path.alias("path")).select("word", _ids("path", id_of, start_of, first_byte).alias("ids"))
+
+
+def whole_word_encoder(model: bytes, together: np.ndarray) -> Callable[[str], list[int]]:
+    """A function that encodes single words with a serialised model.
+
+    The library puts a space before its input.  A character that joins no other keeps it away.  It
+    also takes U+2581 for a space; here that gives byte pieces, so that texts come back exactly."""
+    pieces = SentencePieceProcessor(model_proto=model)
+    joins = together[:128].copy()
+    joins[:, 0x80:0xC0] = False
+    guard = next(chr(b) for b in range(128) if not joins[b].any() and not together[:, b].any())
+    skip = len(pieces.encode(guard))
+    mark = [pieces.piece_to_id(f"<0x{b:02X}>") for b in "\u2581".encode()]
+
+    def encode_word(word: str) -> list[int]:
+        first, *others = [pieces.encode(guard + part)[skip:] for part in word.split("\u2581")]
+        return first + [i for part in others for i in mark + part]
+
+    return encode_word
 
 
 def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """Add ``ids``, the piece ids of the whole text; none for a null or empty one.
 
     ``model`` is a file that the driver can read.  An existing column ``ids`` is replaced."""
-    pieces, first_byte = piece_table(docs.sparkSession, model)
-    together = neighbours(vocabulary(model))
+    pieces, first_byte, merges = piece_table(docs.sparkSession, model)
+    together, file = neighbours(vocabulary(model)), SentencePieceProcessor(model_file=model).serialized_model_proto()
     docs = docs.drop("ids")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     bundles = size // BUNDLE_BYTES + 1
@@ -158,8 +200,9 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     dealt = docs.withColumn("__bundle", key).repartition(bundles, "__bundle")
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every word once for each bundle."""
+        """Every word once for each bundle, long ones with their ids."""
         seen: dict[int, set[int]] = {}
+        encoder = functools.cache(lambda: whole_word_encoder(file, together))
         for batch in batches:
             row_bundles, row = batch["__bundle"].to_numpy(), 0
             for data, starts, hashes, at in _words(batch[text], together):
@@ -172,17 +215,20 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
                     known = seen.setdefault(bundle, set())
                     new = [i for i, h in zip(mine[first].tolist(), values.tolist()) if h not in known]
                     known.update(values.tolist())
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([bundle] * len(new), pa.int64()),
-                        pa.array([whole[starts[i]:ends[i]].decode() for i in new], pa.string())], names=["__bundle", "word"])
+                    found = [whole[starts[i]:ends[i]].decode() for i in new]
+                    ids = [encoder()(word) if ends[i] - starts[i] > WORD_BYTES else None for i, word in zip(new, found)]
+                    yield pa.RecordBatch.from_arrays([pa.array([bundle] * len(new), pa.int64()), pa.array(found, pa.string()),
+                                                      pa.array(ids, pa.list_(pa.int32()))], names=["__bundle", "word", "long"])
 
     # Both uses of this shuffle read whole rows, so they have the same plan and it runs once; the
     # condition on the bundle holds for every row and keeps its column in the second one.
-    words = dealt.mapInArrow(distinct, "__bundle long not null, word string not null").repartition(
+    words = dealt.mapInArrow(distinct, "__bundle long not null, word string not null, long array<int>").repartition(
         LATTICE_PARTS * bundles, "word")
-    coded = encode_words(words.groupBy("word").agg(F.min("__bundle").alias("least")).where("least >= 0"), pieces, first_byte)
+    short = words.groupBy("word").agg(F.min("__bundle").alias("least"), F.count("long").alias("n")).where("least >= 0 and n = 0")
+    coded = (merge_words if merges else encode_words)(short, pieces, first_byte)
+    found = words.join(coded, "word", "left").select("__bundle", "word", F.coalesce("long", "ids").alias("ids"))
     schema = T.StructType([*docs.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return dealt.groupBy("__bundle").cogroup(words.join(coded, "word").groupBy("__bundle")).applyInArrow(
+    return dealt.groupBy("__bundle").cogroup(found.groupBy("__bundle")).applyInArrow(
         lambda texts, found: _look_up(texts, found, text, together), schema)
 
 

@@ -2,9 +2,11 @@
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from letterflow.llm import chat_masks, piece_lattice, token_files, warc
@@ -73,6 +75,24 @@ def test_pieces_decode_to_the_text(spark):
     assert piece_lattice.encode(docs.limit(0), model).collect() == []
 
 
+@needs_tokenizers
+def test_pieces_are_those_of_the_model_file(spark):
+    # Made-up texts: random letters, repeated signs, glued pieces, runs of spaces and very long words.
+    path, pick = os.path.join(TOKENIZERS, "piece_bpe_32k.model"), random.Random(5)
+    model = SentencePieceProcessor(model_file=path)
+    pieces = [p.decode() for p in piece_lattice.vocabulary(path)[259:]]
+    texts = [x for x in TEXTS if x] + [c * n for c in " =-x#\n" for n in (2, 15, 16, 17, 33, 59, 60, 61, 62, 200)]
+    texts += ["".join(pick.choices("aeinst", k=pick.randint(1, 80))) for _ in range(500)]
+    texts += ["".join(pick.choices(pieces, k=pick.randint(1, 30))) for _ in range(1500)]
+    texts += ["x\u2581" * 40, "x\u2581" * 5]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in piece_lattice.decode(piece_lattice.encode(docs, path), path).collect()}
+    assert [found[i].decoded for i in range(len(texts))] == texts
+    # The library takes U+2581 for a space and wouldn't give it back.
+    own = {i: model.encode(x) for i, x in enumerate(texts) if "\u2581" not in x}
+    assert {i: found[i].ids for i in own} == own
+
+
 def test_lattice_finds_the_cheapest_path(spark):
     costs = {"a": 5, "b": 5, "ab": 6, "abc": 30, "c": 5, "bc": 4, " ": 9, " a": 7}
     pieces = spark.createDataFrame([(p, i, c) for i, (p, c) in enumerate(costs.items())], "piece string, id int, cost long")
