@@ -36,6 +36,7 @@ from letterflow.functions.text import lenient_key, vehicle_label
 from letterflow.functions.wording import (DEFAULT_DENIAL_REASON, STATE_WORDINGS,
                                           state_wording, template_name)
 from letterflow.operators.joins import KEY, left_join_spread_nulls, left_key, right_key
+from letterflow.operators.likely import keep_likely
 from letterflow.operators.pivot import COVERAGE_PIVOT, conditional_max_pivot
 
 AMOUNTS = [p.name for p in COVERAGE_PIVOT]
@@ -150,18 +151,16 @@ def letter_base(claims: DataFrame, vehicles: DataFrame, coverage_lines: DataFram
 
 def restrict_to_claims(claims: DataFrame, vehicles: DataFrame,
                        coverage_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Vehicles of ``claims`` and the coverage lines of their policy vehicles.
+    """Vehicles of ``claims`` and the coverage lines of their policy vehicles, with a few others.
 
-    For a small set of claims (an incremental run) the key sets are small and
-    are broadcast by measured size, so the large tables are filtered while
-    scanned instead of pivoted whole.  Every line of a matching policy vehicle
-    is kept, so the coverage groups of these claims are unchanged."""
-    v = vehicles.join(claims.select("ClaimID"), "ClaimID", "left_semi")
+    Both large tables are cut down while they are scanned, so what an incremental run shuffles
+    goes with its own claims.  The rows that slip through match nothing in the joins that
+    follow.  Every line of a matching policy vehicle is kept, so the coverage groups of these
+    claims are unchanged."""
+    v = keep_likely(vehicles, claims, ["ClaimID"])
     keys = claims.select("ClaimID", "PolicyNumber").join(v.select("ClaimID", "VIN"), "ClaimID") \
-        .select("PolicyNumber", "VIN").where(F.col("PolicyNumber").isNotNull()
-                                             & F.col("VIN").isNotNull()).distinct()
-    lines = coverage_lines.join(keys, ["PolicyNumber", "VIN"], "left_semi")
-    return v, lines
+        .where(F.col("PolicyNumber").isNotNull() & F.col("VIN").isNotNull())
+    return v, keep_likely(coverage_lines, keys, ["PolicyNumber", "VIN"])
 
 
 def claim_coverage_base(claims: DataFrame, vehicles: DataFrame,

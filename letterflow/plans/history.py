@@ -44,7 +44,7 @@ class LetterHistory:
         if mark is None:
             return 0
         new = new.where(F.col("RequestID") <= mark)
-        rows = render(lookup(new, claims, vehicles, coverage_lines, restrict_coverage=last is not None), templates)
+        rows = render(lookup(new, claims, vehicles, coverage_lines, restrict_coverage=True), templates)
         name, number = uuid.uuid4().hex, 1 if last is None else last["run"] + 1
         folder = self.export.write(rows, f"export-{name}", manifest=True)
 

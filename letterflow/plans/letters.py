@@ -19,6 +19,7 @@ from letterflow.functions.wording import DEFAULT_DENIAL_REASON
 from letterflow.operators import template as tpl
 from letterflow.operators.commits import CommitLog
 from letterflow.operators.joins import left_join_spread_nulls
+from letterflow.operators.likely import keep_likely
 from letterflow.plans.datasets import (AMOUNTS, attach_coverage, claim_vehicle_rows,
                                        coverage_groups, restrict_to_claims,
                                        with_denial_wording)
@@ -91,8 +92,8 @@ def lookup(requests: DataFrame, claims: DataFrame, vehicles: DataFrame,
     they cover much of it."""
     if restrict_coverage:
         numbers = requests.select("ClaimNumber").where(F.col("ClaimNumber").isNotNull())
-        requested = claims.join(numbers.distinct(), "ClaimNumber", "left_semi")
-        vehicles, coverage_lines = restrict_to_claims(requested, vehicles, coverage_lines)
+        claims = keep_likely(claims, numbers, ["ClaimNumber"])
+        vehicles, coverage_lines = restrict_to_claims(claims, vehicles, coverage_lines)
     rows, others = requested_rows(requests, claims, vehicles)
     rows = attach_coverage(rows, coverage_groups(coverage_lines),
                            spread_by=["RequestID", "VIN", "Vehicle"])
