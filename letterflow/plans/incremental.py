@@ -151,7 +151,7 @@ class IncrementalLetters:
         new = new.where(F.col("RequestID") <= F.lit(mark))
         run = 1 if last is None else int(last["run"]) + 1
         rows = render(lookup(new, claims, vehicles, coverage_lines,
-                             restrict_coverage=last is not None), templates)
+                             restrict_coverage=True), templates)
         return self.runs.write_run(rows, mark, run)
 
     def current(self) -> DataFrame:
