@@ -1,8 +1,8 @@
 """Incremental forms of the acknowledgment dataset and of letter rendering.
 
 Both keep a stored table current by processing only what arrived since the
-last completed run; after the first run, vehicles and coverage lines are cut
-down to the new claims' keys before the joins and the pivot.  Each run writes its rows into a folder of its own and
+last completed run; vehicles and coverage lines are cut down to the new claims'
+keys before the joins and the pivot.  Each run writes its rows into a folder of its own and
 then appends one commit record naming that folder together with the run's
 high-water mark (the greatest ``ReportedAt`` or ``RequestID`` it processed).
 Readers only see committed folders, so a run that stops half-way changes
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 from letterflow.operators.commits import CommitLog
+from letterflow.operators.likely import mark_likely
 from letterflow.plans.datasets import ACK_COLUMNS, acknowledgment_dataset, restrict_to_claims
 from letterflow.plans.letters import RENDER_COLUMNS, RENDER_SCHEMA, lookup, render
 
@@ -104,8 +105,7 @@ class IncrementalAcknowledgments:
             return 0
         new = new.where(F.col("ReportedAt") <= F.lit(mark))
         run = 1 if last is None else int(last["run"]) + 1
-        if last is not None:
-            vehicles, coverage_lines = restrict_to_claims(new, vehicles, coverage_lines)
+        vehicles, coverage_lines = restrict_to_claims(new, vehicles, coverage_lines)
         rows = acknowledgment_dataset(new, vehicles, coverage_lines) \
             .withColumn("__run", F.lit(run).cast("long"))
         return self.runs.write_run(rows, mark, run)
@@ -115,10 +115,15 @@ class IncrementalAcknowledgments:
         if not folders:
             return self.spark.createDataFrame([], ACK_SCHEMA)
         rows = self.spark.read.schema(ACK_SCHEMA + ", __run bigint").parquet(*folders)
-        # The latest run per claim number, combined map-side; joining it back
-        # keeps a claim with very many rows splittable, unlike a window.
-        latest = rows.groupBy("ClaimNumber").agg(F.max("__run").alias("__run"))
-        return rows.join(latest, ["ClaimNumber", "__run"], "left_semi").select(*ACK_COLUMNS)
+        # Few claims are processed again.  Only their rows are looked up among the latest runs,
+        # in a join, which keeps a claim with very many rows splittable, unlike a window.
+        again = rows.groupBy("ClaimNumber").agg(F.min("__run").alias("first"), F.max("__run").alias("__run")) \
+            .where("first < __run").drop("first")
+        marked = mark_likely(rows.where("ClaimNumber is not null"), again, ["ClaimNumber"], "__again")
+        older = marked.where("__again").alias("r").join(
+            again.alias("a"), (F.col("r.ClaimNumber") == F.col("a.ClaimNumber")) & (F.col("r.__run") < F.col("a.__run")),
+            "left_anti")
+        return marked.where("not __again").unionByName(older).select(*ACK_COLUMNS)
 
     def compact(self) -> int:
         """Fold all committed runs into one snapshot (rows keep the latest run
