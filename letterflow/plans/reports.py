@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from letterflow.functions.names import name_key
 from letterflow.functions.text import blank
 from letterflow.operators.components import bipartite_components
+from letterflow.operators.dealing import dealt
 from letterflow.operators.joins import left_join_spread_nulls
+from letterflow.operators.likely import keep_likely
 from letterflow.plans.datasets import AMOUNTS, MATCHED, VEHICLE_ROW, letter_base
 from letterflow.plans.letters import ACKNOWLEDGMENT
 
@@ -138,12 +140,22 @@ def uncovered_vehicles(claims: DataFrame, vehicles: DataFrame,
 
 
 def coverage_conflicts(coverage_lines: DataFrame) -> DataFrame:
-    """Policy vehicles with several states or several distinct BI limit pairs."""
-    bi = F.col("CoverageType") == F.lit("BI")
+    """Policy vehicles with several states or several distinct BI limit pairs.
+
+    Counting distinct values keeps a row for every value of every vehicle in memory, so it is
+    done for those vehicles only whose least and greatest value differ."""
+    coverage_lines = dealt(coverage_lines.select("PolicyNumber", "VIN", "State", "CoverageType", "Limit1", "Limit2"))
+    vehicle, bi = ["PolicyNumber", "VIN"], F.col("CoverageType") == F.lit("BI")
+    # Hashes leave missing values out, so a pair's hash also says which of its limits are there.
+    hashes = {"state": F.when(F.col("State").isNotNull(), F.xxhash64("State")),
+              "pair": F.when(bi, F.xxhash64("Limit1", "Limit2", F.isnull("Limit1"), F.isnull("Limit2")))}
+    several = coverage_lines.groupBy(*vehicle).agg(
+        *[f(h).alias(f"{name}_{f.__name__}") for name, h in hashes.items() for f in (F.min, F.max)]) \
+        .where("state_min < state_max or pair_min < pair_max")
     # Distinct (Limit1, Limit2) pairs with NULL as a value of its own: count
     # distinct structs of the BI lines (a struct with NULL fields is not NULL).
     pair = F.when(bi, F.struct("Limit1", "Limit2"))
-    g = coverage_lines.groupBy("PolicyNumber", "VIN").agg(
+    g = keep_likely(coverage_lines, several, vehicle).groupBy(*vehicle).agg(
         F.countDistinct("State").alias("States"),
         F.countDistinct(pair).alias("BiPairs"))
     return g.where((F.col("States") > 1) | (F.col("BiPairs") > 1))
