@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from letterflow.functions.wording import DEFAULT_DENIAL_REASON, state_wording
 from letterflow.operators import template as tpl
+from letterflow.operators.dealing import dealt, parts_of
 from letterflow.operators.joins import left_join_spread_nulls
 from letterflow.operators.pivot import conditional_max_pivot
 from letterflow.plans.datasets import (AMOUNTS, attach_coverage, claim_vehicle_rows, coverage_groups,
@@ -83,23 +84,23 @@ def coverage_timeline(coverage_terms: DataFrame) -> DataFrame:
     gets the greatest values of the lines in force in it, and equal neighbours are joined.
     ``ValidFrom`` is NULL for a period without a beginning and ``ValidTo``, the first day after
     it, for one without an end.  Days without a line in force are in no period.  All steps work
-    on distinct dates, of which even a vehicle with very many lines has few."""
-    lines = dated_groups(coverage_terms).select(
-        *KEYS, *COVERAGE, F.coalesce(F.unix_date("EffectiveDate"), F.lit(NEVER_BEGAN)).alias("begin"),
-        F.coalesce(F.unix_date("ExpiryDate"), F.lit(NEVER_ENDS)).alias("end")).where("begin < end")
-    vehicle = Window.partitionBy(*KEYS).orderBy("first")
-    spans = lines.select(*KEYS, F.explode(F.array("begin", "end")).alias("first")).distinct().withColumn(
+    on distinct dates, of which even a vehicle with very many lines has few.  A vehicle's dates
+    are brought together once, in parts of a fixed size, so a task's memory doesn't grow."""
+    # Structs are equal if their fields are, missing ones included.
+    lines = dated_groups(dealt(coverage_terms)).select(
+        F.struct(*KEYS).alias("vehicle"), *COVERAGE, F.coalesce(F.unix_date("EffectiveDate"), F.lit(NEVER_BEGAN)).alias("begin"),
+        F.coalesce(F.unix_date("ExpiryDate"), F.lit(NEVER_ENDS)).alias("end")).where("begin < end").repartition(parts_of(coverage_terms), "vehicle")
+    vehicle = Window.partitionBy("vehicle").orderBy("first")
+    spans = lines.select("vehicle", F.explode(F.array("begin", "end")).alias("first")).distinct().withColumn(
         "after", F.lead("first").over(vehicle)).where("after is not null")
-    s, n = spans.alias("s"), lines.alias("n")
-    same = F.col("s.PolicyNumber").eqNullSafe(F.col("n.PolicyNumber")) & F.col("s.VIN").eqNullSafe(F.col("n.VIN"))
-    valued = s.join(n, same).where("begin <= first and first < end").groupBy(
-        *[F.col(f"s.{k}") for k in KEYS], "first", "after").agg(*[F.max(c).alias(c) for c in COVERAGE])
+    valued = spans.join(lines, "vehicle").where("begin <= first and first < end").groupBy(
+        "vehicle", "first", "after").agg(*[F.max(c).alias(c) for c in COVERAGE])
     values = F.struct(*COVERAGE)
     goes_on = F.lag("after").over(vehicle).eqNullSafe(F.col("first")) & F.lag(values).over(vehicle).eqNullSafe(values)
     periods = valued.withColumn("new", F.when(goes_on, 0).otherwise(1)).withColumn("period", F.sum("new").over(vehicle))
     date = lambda day, missing: F.when(day != missing, F.date_from_unix_date(day))
-    return periods.groupBy(*KEYS, "period", *COVERAGE).agg(F.min("first").alias("first"), F.max("after").alias("after")).select(
-        *KEYS, date(F.col("first"), NEVER_BEGAN).alias("ValidFrom"), date(F.col("after"), NEVER_ENDS).alias("ValidTo"),
+    return periods.groupBy("vehicle", "period", *COVERAGE).agg(F.min("first").alias("first"), F.max("after").alias("after")).select(
+        "vehicle.*", date(F.col("first"), NEVER_BEGAN).alias("ValidFrom"), date(F.col("after"), NEVER_ENDS).alias("ValidTo"),
         "State", *AMOUNTS)
 
 

@@ -3,11 +3,12 @@
 import pytest
 
 from letterflow.operators import dealing
+from letterflow.plans.loss_coverage import coverage_timeline
 from letterflow.plans.reports import coverage_conflicts
 from letterflow.sources.tables import COVERAGE_TERMS
 
 
-@pytest.mark.parametrize("job", [coverage_conflicts])
+@pytest.mark.parametrize("job", [coverage_conflicts, coverage_timeline])
 def test_rows_are_dealt_before_they_are_grouped(spark, monkeypatch, job):
     monkeypatch.setattr(dealing, "PART_ROWS", 10)
     rows = [("P", f"V{i % 40}", "BI", i, None, None, None, "CA", None, None) for i in range(80)]
