@@ -296,8 +296,9 @@ def claim_files(spark: SparkSession, tables_dir: str, path: str | None = None) -
     """One record per claim with its vehicles, adjusters and requests, stored for lookups by claim number."""
     t = Tables(spark, tables_dir)
     path = path or new_work_dir(spark, "claim-files")
-    found = files.claim_files(t.claims, t.vehicles, t.coverage_terms, t.claim_adjusters, t.letter_requests)
-    files.write_claim_files(found, path, t.claims.count())
+    n = t.claims.count()
+    found = files.claim_files(t.claims, t.vehicles, t.coverage_terms, t.claim_adjusters, t.letter_requests, files.parts_for(n))
+    files.write_claim_files(found, path, n)
     return spark.read.parquet(path).select(*files.FILE_COLUMNS)
 
 

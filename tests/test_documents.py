@@ -94,6 +94,16 @@ def test_a_lookup_reads_one_part(spark, work_dir, monkeypatch):
     assert re.search(r"PartitionFilters: \[.*part#\d+ as bigint\) = pmod\(", plan), plan
 
 
+def test_records_are_joined_in_the_parts_they_are_stored_in(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(claim_files, "PART_CLAIMS", 300)
+    t = [read_table(spark, SMALL, n) for n in ("claims", "vehicles", "coverage_terms", "claim_adjusters", "letter_requests")]
+    n = t[0].count()
+    parts = claim_files.parts_for(n)
+    claim_files.write_claim_files(claim_files.claim_files(*t, parts), f"{work_dir}/files", n)
+    stored = [[f for f in os.listdir(f"{work_dir}/files/parts={parts}/part={i}") if f.endswith(".parquet")] for i in range(parts)]
+    assert parts > 1 and [len(files) for files in stored] == [1] * parts
+
+
 @BOTH
 def test_rejected_requests_are_recovered(spark, work_dir, tables_dir):
     claims, vehicles, templates = tables(spark, tables_dir, "claims", "vehicles", "letter_templates")
