@@ -4,7 +4,7 @@ Sources are file streams with a declared schema, read in arrival order (one
 file per micro-batch by default).  What a stream is joined with is prepared
 once before it starts: the request stream joins one table of letter rows
 bucketed by claim number, the claim stream joins the vehicles and a stored
-coverage pivot, so no micro-batch re-derives them.  The counting and
+coverage pivot, so no micro-batch re-derives them.  The claim, counting and
 de-duplication streams write through an exactly-once update sink.  Progress
 lives in the checkpoint folder; restarting from it neither loses nor repeats
 rows.
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from letterflow.functions.wording import DEFAULT_DENIAL_REASON
-from letterflow.plans.datasets import (ACK_COLUMNS, attach_coverage, claim_vehicle_rows,
-                                       coverage_groups, letter_base, with_denial_wording)
+from letterflow.operators.joins import left_join_spread_nulls
+from letterflow.plans.datasets import (ACK_COLUMNS, claim_vehicle_rows, coverage_pivot, letter_base,
+                                       restrict_to_claims, with_denial_wording)
 from letterflow.plans.letters import LOOKUP_COLUMNS, lookup_from_base
 from letterflow.sources.tables import CLAIMS, LETTER_REQUESTS
 from letterflow.streaming.sinks import UpdateSink
@@ -82,8 +83,12 @@ def read_answers(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def prepare_coverage(coverage_lines: DataFrame, path: str) -> None:
-    """Pivot the coverage groups once for the claim stream to join against."""
-    coverage_groups(coverage_lines).write.mode("errorifexists").parquet(path)
+    """Pivot the coverage amounts once for the claim stream to join against."""
+    coverage_pivot(coverage_lines).write.mode("errorifexists").parquet(path)
+
+
+ACK_SCHEMA = ("ClaimNumber string, PolicyNumber string, InsuredName string, LossDate date, Vehicle string, "
+              "BI_PerPerson bigint, BI_PerAccident bigint, PD_Limit bigint, COMP_Ded bigint, COLL_Ded bigint")
 
 
 def acknowledge_claims(spark: SparkSession, claims: DataFrame, vehicles: DataFrame,
@@ -92,19 +97,31 @@ def acknowledge_claims(spark: SparkSession, claims: DataFrame, vehicles: DataFra
     """Emit acknowledgment rows for each arriving claim.
 
     Each micro-batch joins the new claims to the vehicles and to the coverage
-    groups prepared at ``coverage_path``.  Output goes to
-    ``<work_dir>/acknowledgments``, progress to ``<work_dir>/checkpoint``."""
-    rows = claim_vehicle_rows(claims, vehicles)
-    rows = attach_coverage(rows, spark.read.parquet(coverage_path)).select(*ACK_COLUMNS)
-    q = _start_append(rows, f"{work_dir}/acknowledgments", f"{work_dir}/checkpoint",
-                      available_now, trigger_interval)
+    amounts prepared at ``coverage_path``.  Both are cut down to the batch's own
+    claims while they are scanned, so what a batch shuffles and sorts goes with
+    the claims in it.  Output is appended to ``<work_dir>/acknowledgments`` once
+    per batch, progress goes to ``<work_dir>/checkpoint``."""
+    coverage = spark.read.parquet(coverage_path)
+    sink = UpdateSink(spark, f"{work_dir}/acknowledgments", ACK_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        own_vehicles, own_coverage = restrict_to_claims(batch, vehicles, coverage)
+        rows = left_join_spread_nulls(claim_vehicle_rows(batch, own_vehicles), own_coverage, ["PolicyNumber", "VIN"],
+                                      spread_by=["ClaimID", "VIN", "Vehicle"])
+        sink.write_batch(rows.select(*ACK_COLUMNS), batch_id)
+
+    w = claims.writeStream.foreachBatch(write) \
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+    w = w.trigger(availableNow=True) if available_now else \
+        w.trigger(processingTime=trigger_interval or "1 minute")
+    q = w.start()
     if available_now:
         _run(q)
     return q
 
 
 def read_acknowledgments(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir}/acknowledgments").select(*ACK_COLUMNS)
+    return UpdateSink(spark, f"{work_dir}/acknowledgments", ACK_SCHEMA).updates().select(*ACK_COLUMNS)
 
 
 DAILY_SCHEMA = "Day date, LetterType string, Requests bigint"

@@ -67,6 +67,21 @@ def test_claims_stream_gives_acknowledgments(spark, work_dir):
                      acknowledgment_dataset(claims, vehicles, coverage).collect())
 
 
+def test_a_batch_of_claims_joins_its_own_vehicles_only(spark, work_dir, monkeypatch):
+    claims, vehicles, coverage = frames(spark)
+    joined, join = [], streams.claim_vehicle_rows
+
+    def counted(batch, own):
+        joined.append(sorted(r.ClaimID for r in own.select("ClaimID").collect()))
+        return join(batch, own)
+
+    monkeypatch.setattr(streams, "claim_vehicle_rows", counted)
+    streams.prepare_coverage(coverage, f"{work_dir}/cov")
+    claims.where("ClaimID <= 4").coalesce(1).write.parquet(f"{work_dir}/in/a")
+    streams.acknowledge_claims(spark, streams.claim_stream(spark, f"{work_dir}/in/*"), vehicles, f"{work_dir}/cov", work_dir)
+    assert joined == [[1, 1, 2, 3]]
+
+
 def test_daily_counts_count_late_requests(spark, work_dir):
     src = f"{work_dir}/in"
     land(spark, src, 0)
