@@ -14,8 +14,9 @@ look alike.  The join has these steps:
    of near copies together with one comparison per member.
 4. An R-tree over each block's points, folded to equal length, finds the pairs that are still
    in different classes and whose bound allows a link.  Nodes of the tree that hold nothing
-   else are skipped.  What is found here and in step 3 also has to pass the bound of the whole
-   points.
+   else are skipped.  Two texts may share many hashes and meet in as many blocks; the first of
+   these gives the pair.  What is found here and in step 3 also has to pass the bound of the
+   whole points.
 5. Surviving pairs are verified on the full sets, and links become classes.
 
 Blocks above a size are cut into tiles that are compared with each other, so no task holds
@@ -70,15 +71,19 @@ def sketches(docs: DataFrame, text: str, size: int) -> DataFrame:
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
-    """``(node, size, point, key, a, b)``: every node in all tiles of its blocks."""
+    """``(node, size, point, key, a, b, own, before)``: every node in all tiles of its blocks.
+
+    ``own`` is the node's part of the block, which is ``a`` or ``b``; ``before`` are the node's
+    keys below this one."""
     keyed = nodes.select("node", F.explode("keys").alias("key"))
     counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     tiles = F.ceil(F.col("n") / TILE).cast("int")
     own = F.pmod(F.xxhash64("node", "key"), "tiles").cast("int")
-    return (nodes.drop("keys").join(keyed.join(counts, "key"), "node")
+    return (nodes.join(keyed.join(counts, "key"), "node")
             .withColumn("tiles", tiles).withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-            .select("node", "size", "point", "key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
+            .select("node", "size", "point", "key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
+                    "own", F.filter("keys", lambda k: k < F.col("key")).alias("before")))
 
 
 def may_link(overlap: np.ndarray, sizes: np.ndarray, other: np.ndarray, similarity: int) -> np.ndarray:
@@ -164,14 +169,31 @@ class _Points:
         return out
 
 
-def _pairs(blocks: DataFrame, search: Callable, similarity: int) -> DataFrame:
-    """Distinct pairs ``(x, y)`` that a search finds in the blocks (``label`` included)."""
+def first_met(rows: pa.Table, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether this tile is the first place where the two nodes of each pair meet.
+
+    They also meet in the block of every other key that both have, and nodes of the same part
+    of a block do so in each of its tiles; there the tile of that part alone counts."""
+    own, one_part = rows["own"].to_numpy(), rows["a"][0] == rows["b"][0]
+    before = {i: set(rows["before"][i].as_py()) for i in np.unique(np.concatenate((x, y))).tolist()}
+    return np.array([(one_part or own[i] != own[j]) and before[i].isdisjoint(before[j])
+                     for i, j in zip(x.tolist(), y.tolist())], dtype=bool)
+
+
+def _pairs(blocks: DataFrame, search: Callable, similarity: int, once: bool = False) -> DataFrame:
+    """Distinct pairs ``(x, y)`` that a search finds in the blocks (``label`` included).
+
+    ``once`` is for a search that finds a pair wherever its nodes meet: only the first place
+    gives the pair, so that the rows don't multiply with the keys and tiles that nodes share."""
 
     def pairs(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(rows)
         nodes, sizes, labels = (rows[c].to_numpy() for c in ("node", "size", "label"))
         points = _Points(rows["point"].to_pylist())
         x, y = np.array(list(search(points.equal(), sizes, labels, similarity)), dtype=np.int64).reshape(-1, 2).T
+        if once:
+            new = first_met(rows, x, y)
+            x, y = x[new], y[new]
         fits = may_link(points.overlaps(x, y), sizes[x], sizes[y], similarity)
         ends = np.sort(np.stack((nodes[x[fits]], nodes[y[fits]]), axis=1), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["x", "y"])
@@ -257,11 +279,11 @@ def classes(docs: DataFrame, text: str = "text", size: int = 5, similarity: int
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys"),
         F.first("point").alias("point"))
     blocks = _blocks(nodes).checkpoint()
-    first = _pairs(blocks.withColumn("label", F.lit(0).cast("long")), central_pairs, similarity).checkpoint()
+    first = _pairs(blocks.drop("own", "before").withColumn("label", F.lit(0).cast("long")), central_pairs, similarity).checkpoint()
     links = _verified(first, docs, text, size, similarity).checkpoint()
     labels = connected_components(links, "x", "y").withColumnsRenamed({"component": "label"})
     labelled = blocks.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    second = _pairs(labelled, tree_pairs, similarity).join(first, ["x", "y"], "left_anti").checkpoint()
+    second = _pairs(labelled, tree_pairs, similarity, once=True).join(first, ["x", "y"], "left_anti").checkpoint()
     sifted = _sifted(second, docs, text, size, similarity).checkpoint()
     more = _verified(sifted, docs, text, size, similarity).checkpoint()
     if not more.isEmpty():

@@ -90,6 +90,20 @@ def test_nodes_stay_in_large_blocks(spark):
     assert sorted((r.node, r.key) for r in ngram_join._blocks(nodes).collect()) == [(i, 0) for i in range(300)]
 
 
+def test_each_pair_comes_from_one_place(spark, monkeypatch):
+    """Texts that share many keys meet in many tiles, which must not multiply their pairs."""
+    monkeypatch.setattr(ngram_join, "TILE", 8)
+    keys = [sorted({i % 2, *range(10, 10 + i % 7), 100 + i % 5, 1000 + i}) for i in range(60)]
+    nodes = spark.createDataFrame([(i, 100, k, b"") for i, k in enumerate(keys)], "node long, size long, keys array<long>, point binary")
+    places, found = ngram_join._blocks(nodes).toArrow(), []
+    for place in {(r["key"], r["a"], r["b"]) for r in places.select(["key", "a", "b"]).to_pylist()}:
+        rows = places.filter([(r["key"], r["a"], r["b"]) == place for r in places.select(["key", "a", "b"]).to_pylist()])
+        x, y = np.triu_indices(len(rows), 1)
+        new, ids = ngram_join.first_met(rows, x, y), rows["node"].to_numpy()
+        found += [tuple(sorted(p)) for p in zip(ids[x[new]].tolist(), ids[y[new]].tolist())]
+    assert sorted(found) == [(i, j) for i in range(60) for j in range(i + 1, 60) if set(keys[i]) & set(keys[j])]
+
+
 def test_giant_texts_may_link(spark):
     """Group counts that a point can't hold must not rule a link out."""
     point = np.full(ngram_join.GROUPS, ngram_join.MOST, np.uint8).tobytes()
