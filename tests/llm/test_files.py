@@ -93,6 +93,35 @@ def test_pieces_are_those_of_the_model_file(spark):
     assert {i: found[i].ids for i in own} == own
 
 
+def _shuffled_bytes(plan) -> int:
+    """Bytes that the shuffles of an executed plan wrote, each counted once."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "ReusedExchangeExec":
+        return 0
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_bytes(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_bytes(plan.plan())
+    written, children = plan.metrics().get("shuffleBytesWritten"), plan.children()
+    own = written.get().value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_shuffled_bytes(children.apply(i)) for i in range(children.size()))
+
+
+@needs_tokenizers
+def test_pieces_shuffle_less_than_the_texts(spark, monkeypatch):
+    # Made-up texts: words of random syllables, some with control characters or without any break.
+    monkeypatch.setattr(piece_lattice, "BUNDLE_BYTES", 1 << 18)
+    path, pick = os.path.join(TOKENIZERS, "piece_bpe_32k.model"), random.Random(7)
+    syllables = ["an", "er", "th", "ing", "on", "ea", "st", "the", "re", "ou", "nd", "ha"]
+    texts = [" ".join("".join(pick.choices(syllables, k=pick.randint(1, 4))) for _ in range(500)) for _ in range(400)]
+    texts += ["\0", "a\0\0b \0", "ab" * 100, "", None]
+    encoded = piece_lattice.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
+    found, model = {r.doc_id: r for r in encoded.collect()}, SentencePieceProcessor(model_file=path)
+    assert [found[i].text for i in range(len(texts))] == texts
+    assert [found[i].ids for i in range(len(texts))] == [model.encode(x or "") for x in texts]
+    assert 0 < _shuffled_bytes(encoded._jdf.queryExecution().executedPlan()) < sum(len(x or "") for x in texts)
+
+
 def test_lattice_finds_the_cheapest_path(spark):
     costs = {"a": 5, "b": 5, "ab": 6, "abc": 30, "c": 5, "bc": 4, " ": 9, " a": 7}
     pieces = spark.createDataFrame([(p, i, c) for i, (p, c) in enumerate(costs.items())], "piece string, id int, cost long")
